@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from larkspur.plans import behavior
+from larkspur.plans import behavior, logins, orders
 
 JOBS = {
     "hot_items": behavior.run_hot_items,
@@ -20,4 +20,15 @@ JOBS = {
     "behavior_counts_hourly": behavior.run_behavior_counts_hourly,
     "item_behavior_funnel_daily": behavior.run_item_behavior_funnel_daily,
     "page_views_by_category_hourly": behavior.run_page_views_by_category_hourly,
+    "login_fail_pairs": logins.run_login_fail_pairs,
+    "ip_fail_pairs": logins.run_ip_fail_pairs,
+    "login_fail_bursts": logins.run_login_fail_bursts,
+    "login_fail_rate_hourly": logins.run_login_fail_rate_hourly,
+    "orders_paid": orders.run_orders_paid,
+    "orders_timed_out": orders.run_orders_timed_out,
+    "order_outcomes": orders.run_order_outcomes,
+    "orphan_payments": orders.run_orphan_payments,
+    "repeated_payments": orders.run_repeated_payments,
+    "order_pay_latency_quantiles": orders.run_order_pay_latency_quantiles,
+    "order_timeout_rate_hourly": orders.run_order_timeout_rate_hourly,
 }

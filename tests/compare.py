@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import math
+import datetime as dt
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["user_behavior", "access_log", "ad_clicks", "login_events", "order_events",
@@ -19,34 +20,40 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
-def _norm(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return None
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        return int(v.tz_localize(None).value // 1000) if v.tzinfo else int(v.value // 1000)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        ts = pd.Timestamp(v)
-        return int(ts.tz_localize(None).value // 1000) if ts.tzinfo else int(ts.value // 1000)
-    if isinstance(v, float):
-        return round(v, 9)
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in pdf[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x) for x in r))
+def _micros(v):
+    if v is None or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
+        return np.nan
+    ts = pd.Timestamp(v)
+    if ts.tzinfo is not None:
+        ts = ts.tz_convert("UTC").tz_localize(None)
+    return float(ts.value // 1000)
+
+
+def canonical(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Timestamps and dates as epoch microseconds, numbers as rounded floats,
+    text as text with a null marker; rows sorted."""
+    out = {}
+    for c in pdf.columns:
+        s = pdf[c]
+        if pd.api.types.is_datetime64_any_dtype(s):
+            out[c] = s.map(_micros).astype("float64")
+        elif pd.api.types.is_bool_dtype(s) or pd.api.types.is_numeric_dtype(s):
+            out[c] = pd.to_numeric(s, errors="coerce").astype("float64").round(9)
+        else:
+            sample = s.dropna()
+            first = sample.iloc[0] if len(sample) else None
+            if isinstance(first, (dt.date, dt.datetime, pd.Timestamp)):
+                out[c] = s.map(_micros).astype("float64")
+            else:
+                out[c] = s.map(lambda v: "\x00null" if v is None or (isinstance(v, float) and np.isnan(v))
+                               else str(v))
+    frame = pd.DataFrame(out, columns=list(pdf.columns))
+    return frame.sort_values(list(frame.columns), na_position="first").reset_index(drop=True)
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    a, b = rows_of(got, got.columns), rows_of(expected, got.columns)
+    a, b = canonical(got), canonical(expected)
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
-    for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+    pd.testing.assert_frame_equal(a, b, check_dtype=False, check_exact=False, rtol=1e-9)
