@@ -10,7 +10,7 @@ overlapping window, which for one-hour windows advancing by a second means
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.columns import floor_div
@@ -20,8 +20,12 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+DENSE_RATIO = 16
+
+
 def sliding_sums(df: DataFrame, time_col, size: int, slide: int,
-                 keys=(), values: dict[str, Column] | None = None) -> DataFrame:
+                 keys=(), values: dict[str, Column] | None = None,
+                 method: str = "auto") -> DataFrame:
     """Sums per key and sliding window ``[start, start + size)``.
 
     ``time_col`` is an integer epoch column; ``size`` and ``slide`` use the
@@ -29,25 +33,69 @@ def sliding_sums(df: DataFrame, time_col, size: int, slide: int,
     maps output names to Columns to sum (``F.lit(1)`` counts rows).  The
     result has ``window_start`` and ``window_end`` as epoch numbers, the
     keys and one column per value; only windows with rows appear.
+
+    ``method`` picks how panes become windows: ``"expand"`` adds each pane
+    to its ``size / slide`` windows and aggregates again, ``"segments"``
+    turns panes into change points (see :func:`_segment_windows`), and
+    ``"auto"`` uses segments when a row lies in more than 16 windows.
     """
     if size <= 0 or slide <= 0 or size % slide:
         raise ValueError("size must be a positive multiple of slide")
     values = values or {"cnt": F.lit(1)}
     keys = list(keys)
     n = size // slide
+    names = [*values.keys(), "_rows"]
     panes = (df.groupBy(floor_div(time_col, slide).alias("_pane"), *keys)
-             .agg(*[F.sum(v).alias(k) for k, v in values.items()]))
-    if n > 1:
-        panes = panes.withColumn(
-            "_pane", F.explode(F.sequence(F.col("_pane") - F.lit(n - 1), F.col("_pane"))))
-    windows = (panes.groupBy("_pane", *keys)
-               .agg(*[F.sum(k).alias(k) for k in values]) if n > 1 else panes)
+             .agg(*[F.sum(v).alias(k) for k, v in values.items()],
+                  F.count(F.lit(1)).alias("_rows")))
+    if method == "auto":
+        method = "segments" if n > DENSE_RATIO else "expand"
+    if n == 1:
+        windows = panes
+    elif method == "expand":
+        windows = (panes.withColumn("_pane", F.explode(
+            F.sequence(F.col("_pane") - F.lit(n - 1), F.col("_pane"))))
+            .groupBy("_pane", *keys).agg(*[F.sum(k).alias(k) for k in names]))
+    elif method == "segments":
+        windows = _segment_windows(panes, keys, names, n)
+    else:
+        raise ValueError(f"unknown method {method!r}")
     start = F.col("_pane") * F.lit(slide)
     return windows.select(start.alias("window_start"),
                           (start + F.lit(size)).alias("window_end"),
                           *keys, *values.keys())
 
 
+def _segment_windows(panes: DataFrame, keys, names, n: int) -> DataFrame:
+    """Windows from panes through change points.
+
+    A pane ``p`` enters the window that starts at pane ``p - n + 1`` and
+    leaves after the one starting at ``p``.  Each pane therefore gives two
+    change points per key: ``+values`` at ``p - n + 1`` and ``-values`` at
+    ``p + 1``.  A running sum over a key's sorted change points gives the
+    sums of every window from that point up to the next one, so each
+    constant stretch is expanded into its windows only at the very end,
+    with no shuffle after the expansion.
+
+    The running sum sorts one key's change points, at most two per pane:
+    that is bounded by the time span divided by the slide, whatever the
+    number of rows, so a key holding a third of all rows costs no more
+    than any other key with the same active time.
+    """
+    enter = panes.select(*keys, (F.col("_pane") - F.lit(n - 1)).alias("_point"), *names)
+    leave = panes.select(*keys, (F.col("_pane") + F.lit(1)).alias("_point"),
+                         *[(-F.col(k)).alias(k) for k in names])
+    changes = (enter.unionByName(leave).groupBy(*keys, "_point")
+               .agg(*[F.sum(k).alias(k) for k in names]))
+    w = Window.partitionBy(*keys).orderBy("_point")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seg = changes.select(*keys, "_point", F.lead("_point").over(w).alias("_until"),
+                         *[F.sum(k).over(running).alias(k) for k in names])
+    seg = seg.where(F.col("_rows") > 0)
+    return seg.withColumn("_pane", F.explode(F.sequence(F.col("_point"), F.col("_until") - 1))) \
+        .drop("_point", "_until")
+
+
 def tumbling_sums(df: DataFrame, time_col, size: int, keys=(),
                   values: dict[str, Column] | None = None) -> DataFrame:
     """Sums per key and tumbling window; a special case of the sliding one."""

@@ -266,3 +266,25 @@ def run_item_behavior_funnel_daily(spark, tables_dir):
 
 def run_page_views_by_category_hourly(spark, tables_dir):
     return page_views_by_category_hourly(_events(spark, tables_dir))
+
+
+def merge_behavior_events(events: DataFrame, path: str) -> int:
+    """Merge behaviour events into the clean table at ``path``, keyed by
+    arrival number; returns the number of rows added."""
+    from larkspur.sources.sinks import merge_new_rows
+
+    return merge_new_rows(events.select("seq", "user_id", "item_id", "category_id",
+                                        "behavior", "epoch_s"), path)
+
+
+def run_merge_behavior_events(spark, tables_dir):
+    """Merge the whole table twice into a fresh clean table and return it:
+    the second merge finds every arrival number present and adds nothing."""
+    from larkspur.session import run_dir
+    from larkspur.sources.sinks import read_merged
+
+    path = f"{run_dir(spark, 'merge_behavior_events')}/clean"
+    events = _events(spark, tables_dir)
+    merge_behavior_events(events, path)
+    merge_behavior_events(events, path)
+    return read_merged(spark, path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from larkspur.plans import behavior, logins, orders
+from larkspur.plans import access, ads, audit, behavior, feeds, logins, marketing, orders
 
 JOBS = {
     "hot_items": behavior.run_hot_items,
@@ -31,4 +31,29 @@ JOBS = {
     "repeated_payments": orders.run_repeated_payments,
     "order_pay_latency_quantiles": orders.run_order_pay_latency_quantiles,
     "order_timeout_rate_hourly": orders.run_order_timeout_rate_hourly,
+    "ad_clicks_by_province": ads.run_ad_clicks_by_province,
+    "ad_click_cap_tags": ads.run_ad_click_cap_tags,
+    "ad_clicks_filtered": ads.run_ad_clicks_filtered,
+    "ad_blacklist": ads.run_ad_blacklist,
+    "top_ads_per_province_daily": ads.run_top_ads_per_province_daily,
+    "ad_fraud_summary_daily": ads.run_ad_fraud_summary_daily,
+    "ad_clicks_by_city_daily": ads.run_ad_clicks_by_city_daily,
+    "ad_unique_clickers_hourly": ads.run_ad_unique_clickers_hourly,
+    "marketing_total": marketing.run_marketing_total,
+    "marketing_by_channel": marketing.run_marketing_by_channel,
+    "marketing_unique_users_by_channel_daily": marketing.run_marketing_unique_users_by_channel_daily,
+    "channel_uninstall_share_daily": marketing.run_channel_uninstall_share_daily,
+    "hot_urls": access.run_hot_urls,
+    "hot_urls_report": access.run_hot_urls_report,
+    "hot_client_ips": access.run_hot_client_ips,
+    "url_views_hourly": access.run_url_views_hourly,
+    "url_unique_visitors": access.run_url_unique_visitors,
+    "ingest_behavior_lines": feeds.run_ingest_behavior_lines,
+    "ingest_ad_click_lines": feeds.run_ingest_ad_click_lines,
+    "ingest_login_lines": feeds.run_ingest_login_lines,
+    "ingest_order_lines": feeds.run_ingest_order_lines,
+    "quarantine_bad_feed_lines": feeds.run_quarantine_bad_feed_lines,
+    "ingest_access_log": feeds.run_ingest_access_log,
+    "late_row_audit": audit.run_late_row_audit,
+    "merge_behavior_events": behavior.run_merge_behavior_events,
 }
