@@ -161,15 +161,19 @@ def running_unique_visitors(events: DataFrame, bits: int = 1 << 29, seed: int =
                       .alias("window_end"), "user_id", "uv")
 
 
-def hll_unique_visitors_hourly(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate hourly visitors from a HyperLogLog++ sketch per window.
-
-    ``rsd`` 0.01 gives 2^14 registers (about 12 KiB) per window; sketches
-    merge, so the estimate does not depend on how rows are split.
+def hll_unique_visitors_hourly(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate hourly visitors from a HyperLogLog sketch per window.
+
+    The sketch has ``2^lg_k`` registers (16 KiB at most for 14, relative
+    error about 0.8%); while a window has few visitors it keeps their hash
+    coupons in a list instead, so small counts come out exact.  Partial
+    sketches are built per task and merged after the shuffle, so the
+    estimate does not depend on how rows are split and the shuffle carries
+    one sketch per window and task, not the visitor ids.
     """
     views = events.where(is_view() & F.col("user_id").isNotNull())
     return views.groupBy(hour_end().alias("window_end")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("uv_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("uv_estimate"))
 
 
 def daily_unique_visitors(events: DataFrame) -> DataFrame:
