@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.plans import ads, behavior, logins, marketing, orders
+from larkspur.plans import access, ads, behavior, logins, marketing, orders
 from larkspur.sources.tables import read_table
 from larkspur.streaming import behavior as behavior_stream
 from larkspur.streaming import patterns, windows
@@ -102,3 +102,33 @@ def test_unique_visitors_stream_equals_batch(spark, tables):
     got = behavior_stream.run_unique_visitors_stream(spark, tables)
     want = behavior.run_unique_visitors_hourly(spark, tables)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_hot_items_stream_within_batch(spark, tables):
+    got = behavior_stream.run_hot_items_stream(spark, tables)
+    want = behavior.run_hot_items(spark, tables)
+    assert _minus(got, want) == []
+    end = _max_epoch(spark, tables, "user_behavior")
+    _only_tail(_minus(want, got), lambda r: r["window_end"].timestamp(), end)
+
+
+def test_hot_urls_stream_within_batch(spark, tables):
+    got = windows.run_hot_urls_stream(spark, tables)
+    want = access.run_hot_urls(spark, tables)
+    assert _minus(got, want) == []
+    # Only the windows still open at the end of the log may be missing: a
+    # time lies in two ten-minute windows advancing by five minutes.
+    assert len({r["window_end"] for r in _minus(want, got)}) <= 2
+
+
+def test_window_visitor_table_equals_bitmap_job(spark, tables):
+    got = behavior_stream.run_upsert_uv_window_counts(spark, tables)
+    want = behavior.run_unique_visitors_bitmap(spark, tables)
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_running_visitor_updates_end_at_final_count(spark, tables):
+    updates = behavior_stream.run_running_unique_visitors_stream(spark, tables)
+    last = updates.groupBy("window_end").agg(F.max("uv").alias("uv"))
+    want = behavior.run_unique_visitors_bitmap(spark, tables)
+    assert sorted(last.collect()) == sorted(want.select("window_end", "uv").collect())
