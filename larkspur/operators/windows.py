@@ -20,7 +20,8 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-DENSE_RATIO = 16
+# Above this many windows per row, keyed sums go through change points.
+DENSE_RATIO = 4
 
 
 def sliding_sums(df: DataFrame, time_col, size: int, slide: int,
@@ -37,7 +38,10 @@ def sliding_sums(df: DataFrame, time_col, size: int, slide: int,
     ``method`` picks how panes become windows: ``"expand"`` adds each pane
     to its ``size / slide`` windows and aggregates again, ``"segments"``
     turns panes into change points (see :func:`_segment_windows`), and
-    ``"auto"`` uses segments when a row lies in more than 16 windows.
+    ``"auto"`` uses segments when there are keys and a row lies in more
+    than four windows.  Segments shuffle two change points per pane instead
+    of one copy per window, but sort each key's change points in one task,
+    so without keys (one single sort of all panes) panes are expanded.
     """
     if size <= 0 or slide <= 0 or size % slide:
         raise ValueError("size must be a positive multiple of slide")
@@ -49,7 +53,7 @@ def sliding_sums(df: DataFrame, time_col, size: int, slide: int,
              .agg(*[F.sum(v).alias(k) for k, v in values.items()],
                   F.count(F.lit(1)).alias("_rows")))
     if method == "auto":
-        method = "segments" if n > DENSE_RATIO else "expand"
+        method = "segments" if keys and n > DENSE_RATIO else "expand"
     if n == 1:
         windows = panes
     elif method == "expand":
