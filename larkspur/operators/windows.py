@@ -86,10 +86,15 @@ def _segment_windows(panes: DataFrame, keys, names, n: int) -> DataFrame:
     number of rows, so a key holding a third of all rows costs no more
     than any other key with the same active time.
     """
-    enter = panes.select(*keys, (F.col("_pane") - F.lit(n - 1)).alias("_point"), *names)
-    leave = panes.select(*keys, (F.col("_pane") + F.lit(1)).alias("_point"),
-                         *[(-F.col(k)).alias(k) for k in names])
-    changes = (enter.unionByName(leave).groupBy(*keys, "_point")
+    # Both change points come out of one generator, so the panes (and
+    # everything upstream of them) are computed once rather than once per
+    # branch of a union.
+    enter = F.struct((F.col("_pane") - F.lit(n - 1)).alias("_point"),
+                     *[F.col(k).alias(k) for k in names])
+    leave = F.struct((F.col("_pane") + F.lit(1)).alias("_point"),
+                     *[(-F.col(k)).alias(k) for k in names])
+    points = panes.select(*keys, F.inline(F.array(enter, leave)))
+    changes = (points.groupBy(*keys, "_point")
                .agg(*[F.sum(k).alias(k) for k in names]))
     w = Window.partitionBy(*keys).orderBy("_point")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
