@@ -63,6 +63,21 @@ def hot_client_ips(requests: DataFrame, n: int = 5, size: int = TEN_MINUTES,
     return _top_in_windows(requests, "ip", n, size, slide)
 
 
+def hot_urls_per_server(requests: DataFrame, n: int = 4, size: int = TEN_MINUTES,
+                        slide: int = FIVE_MINUTES) -> DataFrame:
+    """The ``n`` most requested pages of each server per sliding window.
+
+    Counts are keyed by ``(server, url)``, so the pane sums are combined
+    before the shuffle and each server's ranking is independent.
+    """
+    pages = drop_static_assets(requests).select(
+        F.unix_seconds("ts").alias("epoch_s"), "server", "url")
+    counts = sliding_sums(pages, "epoch_s", size, slide, ["server", "url"], {"cnt": F.lit(1)})
+    ranked = top_n(counts, ["server", "window_end"], "url", n)
+    return ranked.select(F.timestamp_seconds("window_end").alias("window_end"), "server", "rank",
+                         "url", F.col("cnt").cast("long"))
+
+
 def url_views_hourly(requests: DataFrame) -> DataFrame:
     """Requests per URL and method per tumbling UTC hour."""
     return requests.groupBy(hour_end(F.unix_seconds("ts")).alias("window_end"), "url", "method") \
@@ -88,6 +103,10 @@ def run_hot_client_ips(spark, tables_dir):
     return hot_client_ips(_requests(spark, tables_dir))
 
 
+def run_hot_urls_per_server(spark, tables_dir):
+    return hot_urls_per_server(_requests(spark, tables_dir))
+
+
 def run_url_views_hourly(spark, tables_dir):
     return url_views_hourly(_requests(spark, tables_dir))
 

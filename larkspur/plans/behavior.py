@@ -16,6 +16,8 @@ from larkspur.functions.columns import (SECONDS_PER_HOUR, bitmap_offset,
 from larkspur.operators.dedup import one_per_seq
 from larkspur.operators.distinct import bitmap_distinct, running_distinct
 from larkspur.operators.ranking import leaderboard_report, top_n
+from larkspur.operators.sequences import followed_by
+from larkspur.operators.sessions import gap_sessions
 from larkspur.operators.windows import sliding_sums
 from larkspur.session import use_utc
 from larkspur.sources.tables import read_table
@@ -209,6 +211,53 @@ def page_views_by_category_hourly(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pv"), F.count_distinct("user_id").alias("uv"))
 
 
+SESSION_GAP = 1800
+DAY = 86400
+
+
+def session_page_paths_daily(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Page-view sessions per visitor and UTC day.
+
+    A visitor's views of one day are cut into sessions wherever two
+    consecutive views lie more than ``gap`` seconds (30 minutes) apart; a
+    session never crosses midnight.  Each session reports its first and
+    last view and its number of views.  Views with no visitor id cannot be
+    attributed and are left out.
+
+    Sessions are found per hour bucket and stitched across buckets, so a
+    visitor with a huge share of the views is never sorted in one task.
+    """
+    views = page_view_rows(events, "user_id", "epoch_s").where(F.col("user_id").isNotNull())
+    sessions = gap_sessions(views.withColumn("day", utc_day()), ["day", "user_id"],
+                            "epoch_s", "seq", gap)
+    return sessions.select("day", "user_id",
+                           F.timestamp_seconds("first").alias("session_start"),
+                           F.timestamp_seconds("last").alias("last_view"),
+                           F.col("events").alias("views"))
+
+
+def cart_to_purchase_conversion_daily(events: DataFrame, within: int = DAY) -> DataFrame:
+    """Per UTC day and category of a cart add, the share of cart adds that
+    the same visitor followed with a purchase of the same item less than
+    ``within`` seconds (one day) later.
+
+    Each cart add looks at the earliest later purchase of its
+    ``(visitor, item)``, found per hour bucket by the ordered matcher, so a
+    visitor with a huge number of events is never sorted in one task.
+    Rows with no visitor id cannot be matched and are left out.
+    """
+    b = F.trim("behavior")
+    rows = one_per_seq(events.where(b.isin("cart", "buy") & F.col("user_id").isNotNull())
+                       .select("seq", "user_id", "item_id", "category_id", "epoch_s",
+                               b.alias("b")))
+    carts = followed_by(rows, ["user_id", "item_id"], F.col("b") == "cart",
+                        F.col("b") == "buy")
+    bought = F.col("next").isNotNull() & (F.col("next.time") - F.col("epoch_s") < within)
+    return carts.groupBy(utc_day().alias("day"), "category_id").agg(
+        F.count(F.lit(1)).alias("carts"), F.count(F.when(bought, 1)).alias("purchased")
+    ).withColumn("conversion_rate", F.col("purchased") / F.col("carts"))
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -268,6 +317,14 @@ def run_item_behavior_funnel_daily(spark, tables_dir):
     return item_behavior_funnel_daily(_events(spark, tables_dir))
 
 
+def run_session_page_paths_daily(spark, tables_dir):
+    return session_page_paths_daily(_events(spark, tables_dir))
+
+
+def run_cart_to_purchase_conversion_daily(spark, tables_dir):
+    return cart_to_purchase_conversion_daily(_events(spark, tables_dir))
+
+
 def run_page_views_by_category_hourly(spark, tables_dir):
     return page_views_by_category_hourly(_events(spark, tables_dir))
 

@@ -20,6 +20,8 @@ JOBS = {
     "behavior_counts_hourly": behavior.run_behavior_counts_hourly,
     "item_behavior_funnel_daily": behavior.run_item_behavior_funnel_daily,
     "page_views_by_category_hourly": behavior.run_page_views_by_category_hourly,
+    "session_page_paths_daily": behavior.run_session_page_paths_daily,
+    "cart_to_purchase_conversion_daily": behavior.run_cart_to_purchase_conversion_daily,
     "login_fail_pairs": logins.run_login_fail_pairs,
     "ip_fail_pairs": logins.run_ip_fail_pairs,
     "login_fail_bursts": logins.run_login_fail_bursts,
@@ -45,6 +47,7 @@ JOBS = {
     "channel_uninstall_share_daily": marketing.run_channel_uninstall_share_daily,
     "hot_urls": access.run_hot_urls,
     "hot_urls_report": access.run_hot_urls_report,
+    "hot_urls_per_server": access.run_hot_urls_per_server,
     "hot_client_ips": access.run_hot_client_ips,
     "url_views_hourly": access.run_url_views_hourly,
     "url_unique_visitors": access.run_url_unique_visitors,
