@@ -107,6 +107,21 @@ def ad_clicks_by_city_daily(clicks: DataFrame, threshold: int = THRESHOLD) -> Da
         F.count_distinct("user_id").alias("users"))
 
 
+def ad_click_cap_by_hour_of_day(clicks: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """Per hour of the UTC day (0-23): clicks, clicks the cap rejects, and
+    warnings, to show when in the day the cap bites.
+
+    The result has at most 24 rows; each task combines its clicks per hour
+    before the shuffle, so only partial counts move.
+    """
+    tagged = ad_click_cap_tags(clicks, threshold)
+    hour = F.pmod(F.col("epoch_s"), F.lit(86400)).cast("long") / F.lit(3600)
+    return tagged.groupBy(hour.cast("int").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count(F.when(F.col("status") != PASS, 1)).alias("rejected"),
+        F.count(F.when(F.col("status") == WARN, 1)).alias("warnings"))
+
+
 def ad_unique_clickers_hourly(clicks: DataFrame) -> DataFrame:
     """Clicks and distinct clickers per ad and tumbling UTC hour."""
     rows = one_per_seq(clicks.select("seq", "user_id", "ad_id", "epoch_s"))
@@ -114,6 +129,10 @@ def ad_unique_clickers_hourly(clicks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_id").alias("users"))
 
 
+def run_ad_click_cap_by_hour_of_day(spark, tables_dir):
+    return ad_click_cap_by_hour_of_day(_clicks(spark, tables_dir))
+
+
 def run_ad_clicks_by_province(spark, tables_dir):
     return ad_clicks_by_province(_clicks(spark, tables_dir))
 

@@ -41,6 +41,7 @@ JOBS = {
     "ad_fraud_summary_daily": ads.run_ad_fraud_summary_daily,
     "ad_clicks_by_city_daily": ads.run_ad_clicks_by_city_daily,
     "ad_unique_clickers_hourly": ads.run_ad_unique_clickers_hourly,
+    "ad_click_cap_by_hour_of_day": ads.run_ad_click_cap_by_hour_of_day,
     "marketing_total": marketing.run_marketing_total,
     "marketing_by_channel": marketing.run_marketing_by_channel,
     "marketing_unique_users_by_channel_daily": marketing.run_marketing_unique_users_by_channel_daily,
