@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.functions.columns import hour_end
+from larkspur.functions.columns import floor_div, hour_end
 from larkspur.operators.cap import PASS, WARN, daily_cap
 from larkspur.operators.dedup import one_per_seq
 from larkspur.operators.ranking import top_n
@@ -115,7 +115,7 @@ def ad_click_cap_by_hour_of_day(clicks: DataFrame, threshold: int = THRESHOLD) -
     before the shuffle, so only partial counts move.
     """
     tagged = ad_click_cap_tags(clicks, threshold)
-    hour = F.pmod(F.col("epoch_s"), F.lit(86400)).cast("long") / F.lit(3600)
+    hour = floor_div(F.pmod(F.col("epoch_s"), F.lit(86400)), 3600)
     return tagged.groupBy(hour.cast("int").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("clicks"),
         F.count(F.when(F.col("status") != PASS, 1)).alias("rejected"),
