@@ -94,7 +94,10 @@ def _segment_windows(panes: DataFrame, keys, names, n: int) -> DataFrame:
     leave = F.struct((F.col("_pane") + F.lit(1)).alias("_point"),
                      *[(-F.col(k)).alias(k) for k in names])
     points = panes.select(*keys, F.inline(F.array(enter, leave)))
-    changes = (points.groupBy(*keys, "_point")
+    # One shuffle by key serves both the merge of equal points and the
+    # running sum; grouping by (key, point) first would shuffle twice.  A
+    # point merges at most two rows, so no combine before it is lost.
+    changes = (points.repartition(*keys).groupBy(*keys, "_point")
                .agg(*[F.sum(k).alias(k) for k in names]))
     w = Window.partitionBy(*keys).orderBy("_point")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
