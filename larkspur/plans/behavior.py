@@ -7,12 +7,12 @@ row whose behaviour, without surrounding spaces, is exactly ``pv``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.columns import (SECONDS_PER_HOUR, bitmap_offset,
-                                        floor_div, hour_end, is_view, utc_day,
-                                        utc_text)
+                                        floor_div, hour_end, is_exactly, is_view,
+                                        utc_day, utc_text)
 from larkspur.operators.dedup import one_per_seq
 from larkspur.operators.distinct import bitmap_distinct, running_distinct
 from larkspur.operators.ranking import leaderboard_report, top_n
@@ -258,6 +258,26 @@ def cart_to_purchase_conversion_daily(events: DataFrame, within: int = DAY) -> D
     ).withColumn("conversion_rate", F.col("purchased") / F.col("carts"))
 
 
+
+def repeat_buyers_by_category_daily(events: DataFrame) -> DataFrame:
+    """Per UTC day and category: buyers, and those of them who had already
+    bought in the category on an earlier day.
+
+    Purchases are first reduced to one row per ``(category, buyer, day)``,
+    combined before the shuffle, so a buyer with many purchases adds one row
+    per day; each buyer's first day then comes from a window over those
+    rows, bounded by the number of days, not of purchases.  Purchases with
+    no buyer or no category are left out.
+    """
+    buys = (events.where(is_exactly(F.trim("behavior"), "buy") & F.col("user_id").isNotNull()
+                         & F.col("category_id").isNotNull())
+            .select("category_id", "user_id", utc_day().alias("day")))
+    days = buys.dropDuplicates()
+    first = F.min("day").over(Window.partitionBy("category_id", "user_id"))
+    return days.withColumn("_repeat", F.col("day") > first).groupBy("day", "category_id").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count(F.when(F.col("_repeat"), 1)).alias("repeat_buyers"))
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -325,6 +345,10 @@ def run_cart_to_purchase_conversion_daily(spark, tables_dir):
     return cart_to_purchase_conversion_daily(_events(spark, tables_dir))
 
 
+def run_repeat_buyers_by_category_daily(spark, tables_dir):
+    return repeat_buyers_by_category_daily(_events(spark, tables_dir))
+
+
 def run_page_views_by_category_hourly(spark, tables_dir):
     return page_views_by_category_hourly(_events(spark, tables_dir))
 

@@ -22,6 +22,7 @@ JOBS = {
     "page_views_by_category_hourly": behavior.run_page_views_by_category_hourly,
     "session_page_paths_daily": behavior.run_session_page_paths_daily,
     "cart_to_purchase_conversion_daily": behavior.run_cart_to_purchase_conversion_daily,
+    "repeat_buyers_by_category_daily": behavior.run_repeat_buyers_by_category_daily,
     "login_fail_pairs": logins.run_login_fail_pairs,
     "ip_fail_pairs": logins.run_ip_fail_pairs,
     "login_fail_bursts": logins.run_login_fail_bursts,
