@@ -25,6 +25,7 @@ JOBS = {
     "repeat_buyers_by_category_daily": behavior.run_repeat_buyers_by_category_daily,
     "login_fail_pairs": logins.run_login_fail_pairs,
     "ip_fail_pairs": logins.run_ip_fail_pairs,
+    "login_fail_pairs_by_address_hourly": logins.run_login_fail_pairs_by_address_hourly,
     "login_fail_bursts": logins.run_login_fail_bursts,
     "login_fail_rate_hourly": logins.run_login_fail_rate_hourly,
     "orders_paid": orders.run_orders_paid,

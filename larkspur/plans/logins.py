@@ -46,6 +46,21 @@ def login_fail_pairs(events: DataFrame, within_s: int = 2) -> DataFrame:
                         F.lit(FAIL_MESSAGE).alias("msg"))
 
 
+def login_fail_pairs_by_address_hourly(events: DataFrame, within_s: int = 2) -> DataFrame:
+    """Per client address and tumbling UTC hour: the users' adjacent-failure
+    pairs (as in :func:`login_fail_pairs`) whose first failure came from the
+    address, and how many distinct users they belong to.
+
+    An address with pairs for many users is trying many accounts.  Pairs
+    whose first failure has no address are left out.
+    """
+    rows = one_per_seq(events.select("seq", "user_id", "ip", "epoch_s", "event_type")) \
+        .where(F.col("user_id").isNotNull())
+    pairs = adjacent_pairs(rows, "user_id", _is_fail(), _is_fail(), within_s)
+    return pairs.where(F.col("ip").isNotNull()).groupBy(hour_end().alias("window_end"), "ip").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_distinct("user_id").alias("users"))
+
+
 def ip_fail_pairs(events: DataFrame, within_s: int = 2) -> DataFrame:
     """Two adjacent failures from one client address, across any users."""
     rows = one_per_seq(events.select("seq", "user_id", "ip", "epoch_s", "event_type")) \
@@ -84,6 +99,10 @@ def run_login_fail_pairs(spark, tables_dir):
     return login_fail_pairs(_events(spark, tables_dir))
 
 
+def run_login_fail_pairs_by_address_hourly(spark, tables_dir):
+    return login_fail_pairs_by_address_hourly(_events(spark, tables_dir))
+
+
 def run_ip_fail_pairs(spark, tables_dir):
     return ip_fail_pairs(_events(spark, tables_dir))
 
