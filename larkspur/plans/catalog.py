@@ -35,6 +35,7 @@ JOBS = {
     "repeated_payments": orders.run_repeated_payments,
     "order_pay_latency_quantiles": orders.run_order_pay_latency_quantiles,
     "order_timeout_rate_hourly": orders.run_order_timeout_rate_hourly,
+    "order_payment_funnel_hourly": orders.run_order_payment_funnel_hourly,
     "ad_clicks_by_province": ads.run_ad_clicks_by_province,
     "ad_click_cap_tags": ads.run_ad_click_cap_tags,
     "ad_clicks_filtered": ads.run_ad_clicks_filtered,

@@ -127,10 +127,32 @@ def order_timeout_rate_hourly(events: DataFrame, within_s: int = FIFTEEN_MINUTES
         F.count(F.when(F.col("status") == "timeout", 1)).alias("timeouts"))
 
 
+def order_payment_funnel_hourly(events: DataFrame,
+                                within_s: int = FIFTEEN_MINUTES) -> DataFrame:
+    """Per tumbling UTC hour of creation: orders created, paid in time,
+    paid only after the limit, and never paid.
+
+    It splits the timeouts of :func:`order_timeout_rate_hourly` into late
+    payments, which may need a refund or a manual check, and abandoned
+    orders.
+    """
+    o = order_outcomes(events, within_s)
+    status = F.col("status")
+    return o.groupBy(hour_end(F.unix_seconds("create_ts")).alias("window_end")).agg(
+        F.count(F.lit(1)).alias("creates"),
+        F.count(F.when(status == "paid", 1)).alias("paid"),
+        F.count(F.when((status == "timeout") & F.col("pay_ts").isNotNull(), 1)).alias("paid_late"),
+        F.count(F.when(F.col("pay_ts").isNull(), 1)).alias("never_paid"))
+
+
 def run_orders_paid(spark, tables_dir):
     return orders_paid(_events(spark, tables_dir))
 
 
+def run_order_payment_funnel_hourly(spark, tables_dir):
+    return order_payment_funnel_hourly(_events(spark, tables_dir))
+
+
 def run_orders_timed_out(spark, tables_dir):
     return orders_timed_out(_events(spark, tables_dir))
 
