@@ -6,12 +6,15 @@ instead cut into time buckets, as the ordered matcher does:
 
 1. inside a ``(key, bucket)`` slice, a sorted window marks every event that
    comes more than ``gap`` after the previous one and numbers those breaks;
-2. a small table with one row per ``(key, bucket)`` -- first and last time
-   and number of breaks -- decides, with a window over a key's buckets
-   (bounded by the time span, not by the data), whether a bucket opens a
-   new session and how many sessions came before it;
-3. a join on ``(key, bucket)`` gives every event its session number, and a
-   grouped aggregate, combined before its shuffle, sums up each session.
+   the events are then summed up per piece between breaks (a segment), on
+   the same partitioning, so no second shuffle of the events is needed;
+2. a key's segments -- at most one per bucket plus one per break, a number
+   bounded by the time span and the gap, not by the data -- are ordered
+   by a window; a segment opens a new session when it starts more than
+   ``gap`` after the previous segment ends, and a running sum of those
+   openings numbers the sessions;
+3. a grouped aggregate on the same partitioning merges the segments of a
+   session.
 """
 
 from __future__ import annotations
@@ -33,25 +36,21 @@ def gap_sessions(events: DataFrame, keys, time_col: str, seq_col: str, gap: int,
     holds integer epoch seconds.  Sessions are numbered from 1 per key.
     """
     keys = list(keys)
-    upto = Window.unboundedPreceding, Window.currentRow
     d = events.select(*keys, time_col, seq_col,
                       floor_div(time_col, bucket_seconds).alias("_bucket"))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(time_col, seq_col)
     is_break = F.col(time_col) - F.lag(time_col).over(in_bucket) > gap
     d = d.withColumn("_brk", F.coalesce(is_break.cast("int"), F.lit(0)))
-    d = d.withColumn("_inner", F.sum("_brk").over(in_bucket.rowsBetween(*upto)))
-    buckets = d.groupBy(*keys, "_bucket").agg(
-        F.min(time_col).alias("_lo"), F.max(time_col).alias("_hi"),
-        F.sum("_brk").alias("_n"))
-    across = Window.partitionBy(*keys).orderBy("_bucket")
-    opens = F.coalesce((F.col("_lo") - F.lag("_hi").over(across) > gap).cast("int"), F.lit(1))
-    buckets = buckets.withColumn("_open", opens)
-    # Sessions started up to the end of this bucket, less the breaks inside
-    # it: the number of the session its first event belongs to.
-    started = F.sum(F.col("_open") + F.col("_n")).over(across.rowsBetween(*upto))
-    buckets = buckets.select(*keys, "_bucket", (started - F.col("_n")).alias("_base"))
-    numbered = d.join(buckets, [*keys, "_bucket"]).withColumn(
-        "session_no", (F.col("_base") + F.col("_inner")).cast("long"))
+    d = d.withColumn("_inner", F.sum("_brk").over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    segments = d.groupBy(*keys, "_bucket", "_inner").agg(
+        F.min(time_col).alias("_first"), F.max(time_col).alias("_last"),
+        F.count(F.lit(1)).alias("_events"))
+    across = Window.partitionBy(*keys).orderBy("_bucket", "_inner")
+    opens = F.coalesce((F.col("_first") - F.lag("_last").over(across) > gap).cast("int"),
+                       F.lit(1))
+    numbered = segments.withColumn("session_no", F.sum(opens).over(
+        across.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long"))
     return numbered.groupBy(*keys, "session_no").agg(
-        F.min(time_col).alias("first"), F.max(time_col).alias("last"),
-        F.count(F.lit(1)).alias("events"))
+        F.min("_first").alias("first"), F.max("_last").alias("last"),
+        F.sum("_events").alias("events"))
