@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -49,28 +50,55 @@ def word_pattern(special_tokens: list[str]) -> str:
     return "|".join([*words, rf"[{SPACE}]+(?![^{SPACE}])", rf"[{SPACE}]+"])
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(vocabulary: str):
-    from tokenizers import Tokenizer
+def _byte_characters() -> list[str]:
+    """How a byte-level vocabulary writes each byte: as itself where it is
+    printable in Latin-1, else as the next free character from U+0100."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    rest = [b for b in range(256) if b not in printable]
+    return [chr(b if b in printable else 256 + rest.index(b)) for b in range(256)]
 
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+
+class Vocabulary:
+    """The merges, special tokens and pieces of a byte-level BPE vocabulary."""
+
+    def __init__(self, source: str) -> None:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(source)
+        self._split = tokenizer.model.tokenize
+        self._characters = dict(enumerate(_byte_characters()))
+        self._special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        self._names = {i: token for token, i in tokenizer.get_vocab().items()}
+
+    def encode_word(self, word: str) -> list[int]:
+        if word in self._special:
+            return [self._special[word]]
+        return [t.id for t in self._split(word.encode().decode("latin-1").translate(self._characters))]
+
+    def pieces(self) -> list[bytes]:
+        """The bytes of every id, in order of id."""
+        bytes_of = {c: b for b, c in self._characters.items()}
+        names = [self._names.get(i, "") for i in range(max(self._names) + 1)]
+        return [bytes(bytes_of[c] for c in name) if bytes_of.keys() >= set(name) else name.encode()
+                for name in names]
+
+
+#: One vocabulary per Python worker, however many tasks it runs.
+_vocabulary = lru_cache(maxsize=2)(Vocabulary)
 
 
 def _lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def encode_words(words: pa.Array, vocabulary: str) -> pa.ListArray:
+def encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each word of an Arrow array; each distinct word is encoded once."""
     coded = words.dictionary_encode()
-    encoded = _tokenizer(vocabulary).encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)
-    ids = [e.ids for e in encoded]
-    ends = np.cumsum([0, *map(len, ids)])
-    flat = np.fromiter((i for word in ids for i in word), np.int32, ends[-1])
-    return _lists(ends, pa.array(flat)).take(coded.indices)
+    ids, ends = array("i"), array("i", [0])
+    for word in coded.dictionary.to_pylist():
+        ids.extend(vocabulary.encode_word(word))
+        ends.append(len(ids))
+    return _lists(np.asarray(ends), pa.array(np.asarray(ids))).take(coded.indices)
 
 
 def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -81,15 +109,15 @@ def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", ids: str =
     whole text without added special tokens.  A column of ``docs`` that is
     already called ``ids`` is replaced.
     """
-    vocabulary = Path(vocabulary_file).read_text()
-    special = [t["content"] for t in json.loads(vocabulary).get("added_tokens") or []]
+    source = Path(vocabulary_file).read_text()
+    special = [t["content"] for t in json.loads(source).get("added_tokens") or []]
     kept = [f for f in docs.schema.fields if f.name not in (text, ids)]
     words = F.regexp_extract_all(F.coalesce(docs[text], F.lit("")), F.lit(word_pattern(special)), F.lit(0))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(len(kept))
-            by_word = encode_words(column.flatten(), vocabulary)
+            by_word = encode_words(column.flatten(), _vocabulary(source))
             starts = column.offsets.to_numpy() - column.offsets[0].as_py()
             ends = by_word.offsets.to_numpy()[starts]
             yield pa.RecordBatch.from_arrays(
@@ -101,36 +129,18 @@ def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", ids: str =
             .mapInArrow(encode_batches, schema))
 
 
-def piece_bytes(vocabulary: str) -> list[bytes]:
-    """The bytes of every id of a byte-level vocabulary, in order of id.
-
-    Such a vocabulary writes each byte as one printable character: itself
-    where it is printable in Latin-1, else the next free one from U+0100.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in set(printable)]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(rest)}
-    tokenizer = _tokenizer(vocabulary)
-    pieces = []
-    for i in range(max(tokenizer.get_vocab().values()) + 1):
-        piece = tokenizer.id_to_token(i) or ""
-        known = all(c in byte_of for c in piece)
-        pieces.append(bytes(byte_of[c] for c in piece) if known else piece.encode())
-    return pieces
-
-
 def decode(encoded: DataFrame, vocabulary_file: str, ids: str = "token_ids", text: str = "text") -> DataFrame:
     """``encoded`` with the column ``text``: the pieces of its ``ids`` in order.
 
     Bytes that are no UTF-8 become U+FFFD.  Null or empty ids give the empty
     text.  A column that is already called ``text`` is replaced.
     """
-    vocabulary = Path(vocabulary_file).read_text()
+    source = Path(vocabulary_file).read_text()
     kept = [f for f in encoded.schema.fields if f.name != text]
     at = [f.name for f in kept].index(ids)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(piece_bytes(vocabulary), pa.binary())
+        pieces = pa.array(_vocabulary(source).pieces(), pa.binary())
         for batch in batches:
             column = batch.column(at)
             joined = pieces.take(column.flatten())
