@@ -83,8 +83,10 @@ class Vocabulary:
                 for name in names]
 
 
-#: One vocabulary per Python worker, however many tasks it runs.
-_vocabulary = lru_cache(maxsize=2)(Vocabulary)
+@lru_cache(maxsize=2)
+def _vocabulary(source: str) -> Vocabulary:
+    """One vocabulary per Python worker, however many tasks it runs."""
+    return Vocabulary(source)
 
 
 def _lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
