@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -37,3 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/larkspur/{job}/{uuid.uuid4().hex}"
+
+
+def keep(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back.
+
+    Cuts the lineage with files that every executor sees, so a lost executor
+    costs only its own tasks.  Joins on the result shuffle both sides, which
+    lets adaptive execution split a hot key.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
