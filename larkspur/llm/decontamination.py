@@ -21,6 +21,7 @@ from larkspur.session import keep, run_dir
 
 #: Offsets of the words that count; all start at the first word of the span.
 MASKS = [(0, 1, 2, 4, 5), (0, 1, 3, 5, 6), (0, 1, 2, 5, 6)]
+SHARED = sorted(set.intersection(*map(set, MASKS)))
 SHORTEST = 1 + min(mask[-1] for mask in MASKS)
 
 
@@ -30,9 +31,14 @@ def hashed_words(text: Column) -> Column:
     return F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))
 
 
-def seeds(texts: DataFrame, position: str) -> DataFrame:
-    """A row for each seed of ``texts(words, ...)``, with the ``position`` of its first word."""
-    placed = texts.select("*", F.posexplode("words").alias(position, "_word")).drop("_word")
+def places(texts: DataFrame, position: str) -> DataFrame:
+    """A row for each word of ``texts(words, ...)``, with a hash of the words all masks share."""
+    placed = texts.select("*", F.posexplode_outer("words").alias(position, "_word")).drop("_word")
+    return placed.withColumn("shared", F.xxhash64(*[F.get("words", F.col(position) + o) for o in SHARED]))
+
+
+def seeds(placed: DataFrame, position: str) -> DataFrame:
+    """``placed`` with a row for each mask that fits into the text from the ``position`` on."""
     hashes = [F.when(F.col(position) + mask[-1] < F.size("words"),
                      F.xxhash64(F.lit(k), *[F.get("words", F.col(position) + o) for o in mask]))
               for k, mask in enumerate(MASKS)]
@@ -41,11 +47,11 @@ def seeds(texts: DataFrame, position: str) -> DataFrame:
 
 def agreement(window: int) -> Column:
     """The most equal words in any ``window`` of words around a hit."""
-    def equal(shift: int) -> Column:
-        return sum((F.coalesce((F.get("words", F.col("word") + k - shift) == F.get("item", F.col("at") + k - shift))
-                               .cast("int"), F.lit(0)) for k in range(window)), F.lit(0))
-
-    return F.greatest(*[equal(shift) for shift in range(window - SHORTEST + 1)])
+    before = window - SHORTEST
+    equal = F.transform(F.sequence(F.lit(-before), F.lit(window - 1)), lambda k: F.coalesce(
+        (F.get("words", F.col("word") + k) == F.get("item", F.col("at") + k)).cast("int"), F.lit(0)))
+    return F.array_max(F.transform(F.sequence(F.lit(1), F.lit(before + 1)), lambda start: F.aggregate(
+        F.slice(equal, start, F.lit(window)), F.lit(0), lambda total, one: total + one)))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, similarity: float = 0.8,
@@ -62,12 +68,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, simi
     """
     folder = run_dir(docs.sparkSession, "decontamination")
     items = keep(benchmark.select("item_id", hashed_words(benchmark["text"]).alias("words")).distinct(), f"{folder}/items")
-    probes = keep(seeds(items, "at").select("seed", "item_id", "at", F.col("words").alias("item")), f"{folder}/probes")
+    probes = keep(seeds(places(items, "at"), "at").select("seed", "shared", "item_id", "at", F.col("words").alias("item")),
+                  f"{folder}/probes")
+    shared = keep(probes.select("shared").distinct(), f"{folder}/shared")
     if probes.count() <= largest_broadcast:
-        probes = F.broadcast(probes)
+        probes, shared = F.broadcast(probes), F.broadcast(shared)
     texts = docs.select("doc_id", hashed_words(docs["text"]).alias("words"))
     needed = F.ceil(F.least(F.size("item"), F.lit(window)) * F.lit(similarity))
-    return (seeds(texts, "word").join(probes, "seed")
+    # The first join drops nearly every place by one hash; only the rest is tried with all masks.
+    likely = places(texts, "word").join(shared, "shared", "left_semi")
+    return (seeds(likely, "word").join(probes.drop("shared"), "seed")
             .select("doc_id", "item_id", "word", agreement(window).alias("matched"), needed.alias("needed"))
             .where("matched >= needed").groupBy("doc_id", "item_id")
             .agg(F.min("word").alias("first_word"), F.max("matched").alias("matched_words")))

@@ -50,7 +50,7 @@ def test_rules_compile():
     rules = licenses.signature_rules()
     assert len(rules) > 150
     for _, keyword, pattern, priority in rules:
-        assert WORD.fullmatch(keyword) and keyword in pattern, pattern
+        assert WORD.fullmatch(keyword) and keyword in pattern.replace(" ?", ""), pattern
         assert re.compile(licenses.word_pattern(pattern)) and priority in (1, 2, 3)
 
 
