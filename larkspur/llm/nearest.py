@@ -48,8 +48,7 @@ def build(vectors: np.ndarray, rows: np.ndarray) -> Node:
 
 
 def distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    apart = vectors - query
-    return np.sqrt(np.einsum("ij,ij->i", apart, apart))
+    return np.sqrt(((vectors - query) ** 2).sum(axis=1))
 
 
 def search(tree: Node, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int,

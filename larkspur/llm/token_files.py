@@ -39,7 +39,11 @@ class Grammar(NamedTuple):
     symbols: np.ndarray
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 4, least: int = 32, most: int = 4096) -> Grammar:
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+
+
+def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 2, least: int = 32, most: int = 4096) -> Grammar:
     """Replace pairs of ``ids`` for some ``rounds``, never across the document ``ends``.
 
     A round replaces up to ``most`` different pairs that occur ``least`` times.
@@ -60,7 +64,10 @@ def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 4, least: int = 32
         chosen = np.sort(distinct[frequent[counts[frequent] >= least]])
         if not len(chosen):
             break
-        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
+        # Look rules up by a hash of the pair; of two with one slot only one is used.
+        table = np.zeros(1 << 20, np.int32)
+        table[_slot(chosen)] = np.arange(len(chosen))
+        rule = table[_slot(pairs)]
         fits = np.flatnonzero(chosen[rule] == pairs)
         # Of places that overlap, every second one is replaced.
         run = np.flatnonzero(np.append(True, np.diff(fits) != 1))
@@ -78,10 +85,6 @@ def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 4, least: int = 32
 def expand(grammar: Grammar, start: int, stop: int) -> np.ndarray:
     """The ids from ``start`` to ``stop``, expanding only the symbols that hold them."""
     ends = np.cumsum(grammar.lengths[grammar.symbols], dtype=np.int64)
-    return _expand(grammar, ends, start, stop)
-
-
-def _expand(grammar: Grammar, ends: np.ndarray, start: int, stop: int) -> np.ndarray:
     first, end = np.searchsorted(ends, [start, stop - 1], side="right") if stop > start else (0, -1)
     symbols = grammar.symbols[first:end + 1]
     skipped = start - (int(ends[first - 1]) if first else 0)
@@ -95,7 +98,7 @@ def _expand(grammar: Grammar, ends: np.ndarray, start: int, stop: int) -> np.nda
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id: int, characters: int = 32 << 20,
-                      block_tokens: int = 2 << 20) -> None:
+                      block_tokens: int = 1 << 20) -> None:
     """Write ``docs(doc_id, text)`` to ``path`` as token blocks in order of ``doc_id``.
 
     Each document's ids are followed by ``end_id``; a null text is empty.
@@ -141,10 +144,9 @@ def read_documents(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray
         grammar = Grammar(terminals, np.frombuffer(row["rules"], np.int32).reshape(-1, 2),
                           np.append(np.ones(terminals, np.int32), np.frombuffer(row["lengths"], np.int32)),
                           np.frombuffer(row["symbols"], np.int32))
-        ends = np.cumsum(grammar.lengths[grammar.symbols], dtype=np.int64)
-        at = 0
+        ids, at = expand(grammar, 0, sum(row["doc_tokens"])), 0
         for doc_id, count in zip(row["doc_ids"], row["doc_tokens"]):
-            yield doc_id, row["before"] + at, _expand(grammar, ends, at, at + count)
+            yield doc_id, row["before"] + at, ids[at:at + count]
             at += count
 
 
