@@ -32,6 +32,8 @@ from larkspur.llm.tables import read_corpus, tokenizer_file
 #: White space as in Unicode, which Java's own class leaves out.
 SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
+WORDS_AT_ONCE = 1 << 20
+
 
 def word_pattern(special_tokens: list[str]) -> str:
     """A Java pattern for the words of byte-level BPE.
@@ -93,14 +95,23 @@ def _lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    """The ids of each word of an Arrow array; each distinct word is encoded once."""
+def slices(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Runs of rows, from one to before another, with about ``size`` elements each.
+
+    ``offsets`` are where each row's elements start, and the end.
+    """
+    turns = np.flatnonzero(np.diff((offsets[:-1] - offsets[0]) // size)) + 1
+    return ((a, b) for a, b in zip([0, *turns], [*turns, len(offsets) - 1]) if a < b)
+
+
+def word_table(words: pa.Array, vocabulary: Vocabulary) -> tuple[pa.ListArray, pa.Array]:
+    """The ids of each distinct word, encoded once, and which of them each word is."""
     coded = words.dictionary_encode()
     ids, ends = array("i"), array("i", [0])
     for word in coded.dictionary.to_pylist():
         ids.extend(vocabulary.encode_word(word))
         ends.append(len(ids))
-    return _lists(np.asarray(ends), pa.array(np.asarray(ids))).take(coded.indices)
+    return _lists(np.asarray(ends), pa.array(np.asarray(ids))), coded.indices
 
 
 def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -119,12 +130,17 @@ def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", ids: str =
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(len(kept))
-            by_word = encode_words(column.flatten(), _vocabulary(source))
+            table, codes = word_table(column.flatten(), _vocabulary(source))
             starts = column.offsets.to_numpy() - column.offsets[0].as_py()
-            ends = by_word.offsets.to_numpy()[starts]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(kept)], _lists(ends, by_word.flatten())],
-                names=[*batch.schema.names[:len(kept)], ids])
+            # Ids take more room than text, so they leave in smaller batches.
+            for a, b in slices(starts, WORDS_AT_ONCE):
+                by_word = table.take(codes[starts[a]:starts[b]])
+                ends = by_word.offsets.to_numpy()[starts[a:b + 1] - starts[a]]
+                yield pa.RecordBatch.from_arrays(
+                    [*[c[a:b] for c in batch.columns[:len(kept)]], _lists(ends, by_word.flatten())],
+                    names=[*batch.schema.names[:len(kept)], ids])
+            del batch, column, table, codes
+            pa.default_memory_pool().release_unused()
 
     schema = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType(), False), False)])
     return (docs.select(*[docs[f.name] for f in kept], words.alias(ids))

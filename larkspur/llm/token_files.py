@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.bpe import encode
+from larkspur.llm.bpe import encode, slices
 from larkspur.llm.tables import read_corpus, tokenizer_file
 from larkspur.session import run_dir
 
@@ -97,7 +97,7 @@ def expand(grammar: Grammar, start: int, stop: int) -> np.ndarray:
     return symbols[skipped:skipped + stop - start]
 
 
-def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id: int, characters: int = 32 << 20,
+def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id: int, characters: int = 16 << 20,
                       block_tokens: int = 1 << 20) -> None:
     """Write ``docs(doc_id, text)`` to ``path`` as token blocks in order of ``doc_id``.
 
@@ -115,11 +115,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
         for batch in batches:
             offsets = batch.column(2).offsets.to_numpy()
             ids = batch.column(2).values.to_numpy()
-            group = (offsets[1:] - offsets[0]) // block_tokens
-            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(group)]
-            for a, b in zip(cuts, cuts[1:]):
-                if a == b:
-                    continue
+            for a, b in slices(offsets, block_tokens):
                 tokens = np.insert(ids[offsets[a]:offsets[b]], offsets[a + 1:b + 1] - offsets[a], end_id)
                 counts = np.diff(offsets[a:b + 1]) + 1
                 grammar = compress(tokens, np.cumsum(counts))
