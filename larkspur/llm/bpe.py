@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larkspur.llm.tables import read_corpus, tokenizer_file
+from larkspur.llm.words import slices
 
 #: White space as in Unicode, which Java's own class leaves out.
 SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
@@ -95,15 +96,6 @@ def _lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def slices(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-    """Runs of rows, from one to before another, with about ``size`` elements each.
-
-    ``offsets`` are where each row's elements start, and the end.
-    """
-    turns = np.flatnonzero(np.diff((offsets[:-1] - offsets[0]) // size)) + 1
-    return ((a, b) for a, b in zip([0, *turns], [*turns, len(offsets) - 1]) if a < b)
-
-
 def word_table(words: pa.Array, vocabulary: Vocabulary) -> tuple[pa.ListArray, pa.Array]:
     """The ids of each distinct word, encoded once, and which of them each word is."""
     coded = words.dictionary_encode()

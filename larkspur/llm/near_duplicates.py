@@ -23,14 +23,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.tables import read_corpus
-from larkspur.llm.words import hash_words, plain_words, shingles
+from larkspur.llm.words import hash_words, plain_words, shingles, slices
 from larkspur.operators.components import connected_components
 from larkspur.session import keep, run_dir
 
+TEXT_AT_ONCE = 4 << 20
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """SplitMix64, a hash of 64-bit numbers."""
@@ -65,13 +68,17 @@ def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, count
 
 
 def _shingle_batches(batches: Iterator[pa.RecordBatch], width: int):
-    """For each batch of ``id, text``: the ids, the words of each text and its shingles with their counts."""
+    """The ids, the words of each text and its shingles with their counts, for
+    parts of each batch of ``id, text``: words take far more room than text."""
     for batch in batches:
-        words = [plain_words(t) for t in batch.column(1).cast(pa.binary()).to_pylist()]
-        hashes = hash_words([w for own in words for w in own])
-        ends = np.cumsum([0, *map(len, words)])
-        yield batch.column(0), words, [np.unique(shingles(hashes[a:b], width), return_counts=True)
-                                       for a, b in zip(ends, ends[1:])]
+        texts = batch.column(1).cast(pa.binary())
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+        for first, end in slices(np.append(0, np.cumsum(sizes, dtype=np.int64)), TEXT_AT_ONCE):
+            words = [plain_words(t) for t in texts[first:end].to_pylist()]
+            hashes = hash_words([w for own in words for w in own])
+            ends = np.cumsum([0, *map(len, words)])
+            yield batch.column(0)[first:end], words, [np.unique(shingles(hashes[a:b], width), return_counts=True)
+                                                      for a, b in zip(ends, ends[1:])]
 
 
 def sketch(docs: DataFrame, bands: int, rows: int, width: int) -> DataFrame:

@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.bpe import encode, slices
+from larkspur.llm.bpe import encode
 from larkspur.llm.tables import read_corpus, tokenizer_file
+from larkspur.llm.words import slices
 from larkspur.session import run_dir
 
 BLOCKS = ("part int, before long, doc_ids array<long>, doc_tokens array<int>, "
