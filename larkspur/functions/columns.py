@@ -19,8 +19,14 @@ def _c(col) -> Column:
 
 def floor_div(col, n: int) -> Column:
     """Integer division rounded towards minus infinity (``long``)."""
-    c = _c(col)
-    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")
+    c = _c(col).cast("long")
+    return exact_div(c - F.pmod(c, F.lit(n)), F.lit(n))
+
+
+def exact_div(number: Column, by: Column) -> Column:
+    """Division of longs that never passes through a double, which is exact
+    to 2^53 only; rounds towards zero."""
+    return F.call_function("div", number, by)
 
 
 def event_ts(epoch_s="epoch_s") -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.functions.columns import (SECONDS_PER_HOUR, bitmap_offset,
+from larkspur.functions.columns import (exact_div, SECONDS_PER_HOUR, bitmap_offset,
                                         floor_div, hour_end, is_exactly, is_view,
                                         utc_day, utc_text)
 from larkspur.operators.dedup import one_per_seq
@@ -112,7 +112,7 @@ def mean_event_time_per_window(events: DataFrame, size: int = HOUR,
     sums = sliding_sums(views, "epoch_s", size, slide, ["item_id"],
                         {"views": F.lit(1), "_sum": F.col("epoch_s")})
     total, cnt = F.col("_sum"), F.col("views")
-    mean = ((total - F.pmod(total, cnt)) / cnt).cast("long").cast("double")
+    mean = exact_div(total - F.pmod(total, cnt), cnt).cast("double")
     return _as_ts(sums.select("window_end", "item_id", cnt.cast("long").alias("views"),
                               mean.alias("mean_epoch_s")), "window_end")
 

@@ -25,13 +25,21 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a file stream.
 
-    New files that land in the folder are picked up as they arrive.  The
-    stream source watches the folder and keeps only files named after the
-    table, so a single ``<table>.parquet`` file and a folder of parts both
-    work.
+    A table stored as a folder of parts is watched for new parts.  A table
+    that is a single ``<table>.parquet`` file is read from the folder around
+    it, of which only files with that name count.
     """
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir.rstrip("/"))
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()

@@ -17,20 +17,21 @@ from larkspur.operators.ranking import top_n
 from larkspur.session import run_dir, use_utc
 from larkspur.sources.tables import read_table_stream
 from larkspur.streaming.sinks import read_windows, run_until_done, start, upsert_windows
+from larkspur.streaming.windows import sliding_counts_stream
 
 HOUR = "1 hour"
 
 
-def _views(events: DataFrame, delay: str) -> DataFrame:
-    v = events.where(is_view()).withColumn("ts", F.timestamp_seconds("epoch_s"))
-    return v.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
+def page_views_stream(events: DataFrame, delay_s: int = 1) -> DataFrame:
+    """Hourly page views, updated as rows arrive (update mode).
 
-
-def page_views_stream(events: DataFrame, delay: str = "1 second") -> DataFrame:
-    """Hourly page views, updated as rows arrive (update mode)."""
-    return (_views(events, delay).groupBy(F.window("ts", HOUR).alias("w"))
-            .agg(F.count(F.lit(1)).alias("pv"))
-            .select(F.col("w.end").alias("window_end"), "pv"))
+    The watermark sits on the hour, so a row counts until its hour has closed.
+    """
+    views = (events.where(is_view())
+             .withColumn("hour", F.window(F.timestamp_seconds("epoch_s"), HOUR).start)
+             .withWatermark("hour", f"{3600 + delay_s} seconds").dropDuplicates(["seq", "hour"]))
+    return (views.groupBy("hour").agg(F.count(F.lit(1)).alias("pv"))
+            .select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "pv"))
 
 
 def _distinct_per_hour(events: DataFrame, value, name: str, delay_s: int) -> DataFrame:
@@ -62,13 +63,13 @@ def bitmap_visitors_stream(events: DataFrame, delay_s: int = 1, bits: int = 1 <<
     return _distinct_per_hour(events, bitmap_offset("user_id", bits, seed), "uv", delay_s)
 
 
-def hot_items_window_counts(events: DataFrame, delay: str = "1 millisecond",
-                            size: str = HOUR, slide: str = "5 minutes") -> DataFrame:
+def hot_items_window_counts(events: DataFrame, delay: float = 0.001, size_s: int = 3600,
+                            slide_s: int = 300) -> DataFrame:
     """Final view counts per item and sliding window, emitted when the
     window closes (append mode)."""
-    return (_views(events, delay).groupBy(F.window("ts", size, slide).alias("w"), "item_id")
-            .agg(F.count(F.lit(1)).alias("cnt"))
-            .select(F.col("w.end").alias("window_end"), "item_id", "cnt"))
+    views = events.where(is_view()).withColumn("ts", F.timestamp_seconds("epoch_s"))
+    return (sliding_counts_stream(views, "ts", size_s, slide_s, ["item_id"], delay)
+            .select(F.col("window.end").alias("window_end"), "item_id", "cnt"))
 
 
 def rank_closed_windows(batch: DataFrame, key: str, n: int) -> DataFrame:
