@@ -5,6 +5,12 @@ watermark ``delay`` behind the greatest event time seen: a row whose window
 has already closed under the watermark is dropped as late, every other row
 counts.  Re-delivered rows (equal ``seq``) are removed with streaming
 deduplication whose state expires with the watermark.
+
+The ``run_*`` functions process what has arrived and stop.  Given a
+``folder``, they keep their progress, state and results there, and a later
+run goes on where the last one ended; each micro-batch overwrites its own
+output, so one that is repeated after a failure adds nothing twice.  Without
+a folder every run starts anew.
 """
 
 from __future__ import annotations
@@ -87,8 +93,8 @@ def _replay(spark: SparkSession, tables_dir: str):
     return read_table_stream(spark, tables_dir, "user_behavior")
 
 
-def _run_upserts(spark, df, job):
-    base = run_dir(spark, job)
+def _run_upserts(spark, df, job, folder):
+    base = folder or run_dir(spark, job)
     path = f"{base}/table"
     q = start(df, f"{base}/checkpoint", "update",
               sink=lambda batch, _id: upsert_windows(batch, path))
@@ -96,49 +102,48 @@ def _run_upserts(spark, df, job):
     return read_windows(spark, path)
 
 
-def run_page_views_stream(spark, tables_dir):
-    return _run_upserts(spark, page_views_stream(_replay(spark, tables_dir)), "page_views_stream")
+def run_page_views_stream(spark, tables_dir, folder: str | None = None):
+    return _run_upserts(spark, page_views_stream(_replay(spark, tables_dir)), "page_views_stream", folder)
 
 
-def run_unique_visitors_stream(spark, tables_dir):
+def run_unique_visitors_stream(spark, tables_dir, folder: str | None = None):
     return _run_upserts(spark, unique_visitors_stream(_replay(spark, tables_dir)),
-                        "unique_visitors_stream")
+                        "unique_visitors_stream", folder)
 
 
-def run_upsert_uv_window_counts(spark, tables_dir):
+def run_upsert_uv_window_counts(spark, tables_dir, folder: str | None = None):
     return _run_upserts(spark, bitmap_visitors_stream(_replay(spark, tables_dir)),
-                        "upsert_uv_window_counts")
+                        "upsert_uv_window_counts", folder)
 
 
-def run_running_unique_visitors_stream(spark, tables_dir):
+def run_running_unique_visitors_stream(spark, tables_dir, folder: str | None = None):
     """Every update of an hour's bitmap visitor count, one row per window and
     micro-batch that changed it: ``batch_id, window_end, uv``."""
-    base = run_dir(spark, "running_unique_visitors_stream")
+    base = folder or run_dir(spark, "running_unique_visitors_stream")
     path = f"{base}/updates"
 
     def sink(batch, batch_id):
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
-            .select("batch_id", "window_end", "uv").write.mode("append").parquet(path)
+        batch.select("window_end", "uv").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     q = start(bitmap_visitors_stream(_replay(spark, tables_dir)), f"{base}/checkpoint",
               "update", sink=sink)
     run_until_done(q)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(F.col("batch_id").cast("long"), "window_end", "uv")
 
 
-def run_hot_items_stream(spark, tables_dir, n: int = 3):
+def run_hot_items_stream(spark, tables_dir, n: int = 3, folder: str | None = None):
     """Top ``n`` viewed items of each sliding hour, written when it closes."""
-    base = run_dir(spark, "hot_items_stream")
+    base = folder or run_dir(spark, "hot_items_stream")
     path = f"{base}/ranking"
 
-    def sink(batch, _id):
-        rank_closed_windows(batch, "item_id", n).write.mode("append").parquet(path)
+    def sink(batch, batch_id):
+        rank_closed_windows(batch, "item_id", n).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     q = start(hot_items_window_counts(_replay(spark, tables_dir)), f"{base}/checkpoint",
               "append", sink=sink)
     run_until_done(q)
     return spark.read.schema("window_end timestamp, rank int, item_id bigint, cnt bigint") \
-        .parquet(path) if _exists(spark, path) else spark.createDataFrame(
+        .parquet(path).drop("batch_id") if _exists(spark, path) else spark.createDataFrame(
             [], "window_end timestamp, rank int, item_id bigint, cnt bigint")
 
 

@@ -1,5 +1,7 @@
 """Late rows of open windows count, over folders of parts and several micro-batches."""
 
+import pytest
+
 from larkspur.functions.columns import floor_div
 from larkspur.sources.tables import read_table_stream
 from larkspur.streaming import behavior, windows
@@ -43,6 +45,21 @@ def test_marketing_total(spark, tmp_path):
     assert max(r.cnt for r in seen) == 4 and sum(r.cnt for r in seen) == 40
 
 
+@pytest.mark.parametrize("job", [behavior.run_page_views_stream, behavior.run_running_unique_visitors_stream,
+                                 behavior.run_hot_items_stream])
+def test_runs_go_on_where_they_ended(spark, tmp_path, job):
+    parts = [[(i, i, 7, 1, "pv", START + t) for i, t in enumerate(TIMES[:3])],
+             [(i + 3, i + 3, 7, 1, "pv", START + t) for i, t in enumerate(TIMES[3:])]]
+    results = []
+    for part in parts:
+        spark.createDataFrame(part, VIEWS).coalesce(1).write.mode("append").parquet(str(tmp_path / "user_behavior.parquet"))
+        results.append(job(spark, str(tmp_path), folder=str(tmp_path / "state")).collect())
+    count = lambda rows: max((r[-1] for r in rows), default=0)
+    assert count(results[0]) in (0, 3) and count(results[1]) == 5
+    again = job(spark, str(tmp_path), folder=str(tmp_path / "state")).collect()
+    assert sorted(again) == sorted(results[1])
+
+
 def test_division_is_exact_beyond_doubles(spark):
     n = 3 * (2 ** 53 + 1) + 2
     assert spark.createDataFrame([(n,), (-1,)], "n long").select(floor_div("n", 3)).collect() == [(n // 3,), (-1,)]
