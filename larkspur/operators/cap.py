@@ -50,8 +50,3 @@ def daily_cap(clicks: DataFrame, keys=("user_id", "ad_id"), threshold: int = 100
     status = (F.when(F.col("click_no") <= threshold + 1, PASS)
               .when(F.col("click_no") == threshold + 2, WARN).otherwise(DROP))
     return out.withColumn("status", status).drop("_within", "_before")
-
-
-def split_by_status(tagged: DataFrame) -> dict[str, DataFrame]:
-    """Main output (passed clicks) and side outputs (warnings, drops)."""
-    return {s: tagged.where(F.col("status") == s) for s in (PASS, WARN, DROP)}

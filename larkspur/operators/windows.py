@@ -106,9 +106,3 @@ def _segment_windows(panes: DataFrame, keys, names, n: int) -> DataFrame:
     seg = seg.where(F.col("_rows") > 0)
     return seg.withColumn("_pane", F.explode(F.sequence(F.col("_point"), F.col("_until") - 1))) \
         .drop("_point", "_until")
-
-
-def tumbling_sums(df: DataFrame, time_col, size: int, keys=(),
-                  values: dict[str, Column] | None = None) -> DataFrame:
-    """Sums per key and tumbling window; a special case of the sliding one."""
-    return sliding_sums(df, time_col, size, size, keys, values)

@@ -3,6 +3,10 @@
 Input columns: ``seq, user_id, ad_id, province, city, epoch_s``.  A
 re-delivered click repeats its ``seq`` and counts once.  Province and city
 are compared exactly, so ``Ferfer`` and ``ferfer`` are two regions.
+
+Jobs under the daily cap take the clicks that :func:`ad_click_cap_tags` tagged:
+to run several of them, write the tagged clicks once (``sinks.write_apart`` keeps
+each status in a folder of its own) and pass that table to each.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ from larkspur.operators.cap import PASS, WARN, daily_cap
 from larkspur.operators.dedup import one_per_seq
 from larkspur.operators.ranking import top_n
 from larkspur.operators.windows import sliding_sums
-from larkspur.session import use_utc
+from larkspur.session import run_dir, use_utc
+from larkspur.sources.sinks import write_apart
 from larkspur.sources.tables import read_table
 
 HOUR = 3600
@@ -58,38 +63,32 @@ def ad_click_cap_tags(clicks: DataFrame, threshold: int = THRESHOLD) -> DataFram
     return daily_cap(rows, ("user_id", "ad_id"), threshold)
 
 
-def ad_clicks_filtered(clicks: DataFrame, threshold: int = THRESHOLD, size: int = HOUR,
-                       slide: int = FIVE_SECONDS) -> DataFrame:
+def ad_clicks_filtered(tagged: DataFrame, size: int = HOUR, slide: int = FIVE_SECONDS) -> DataFrame:
     """Clicks per province and sliding hour, counting only passed clicks.
 
     A click with no province still takes its place in the cap.
     """
-    tagged = ad_click_cap_tags(clicks, threshold)
     return province_counts(tagged.where(F.col("status") == PASS), size, slide)
 
 
-def ad_blacklist(clicks: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+def ad_blacklist(tagged: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """One warning per capped ``(user, ad, day)``, at its first rejected click."""
-    tagged = ad_click_cap_tags(clicks, threshold)
     return tagged.where(F.col("status") == WARN).select(
         "user_id", "ad_id", "day", F.col("seq").alias("warn_seq"),
         F.timestamp_seconds("epoch_s").alias("warn_ts"),
         F.lit(blacklist_message(threshold)).alias("msg"))
 
 
-def top_ads_per_province_daily(clicks: DataFrame, n: int = 3,
-                               threshold: int = THRESHOLD) -> DataFrame:
+def top_ads_per_province_daily(tagged: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` ads with most passed clicks per province and UTC day."""
-    tagged = ad_click_cap_tags(clicks, threshold)
     counts = (tagged.where((F.col("status") == PASS) & F.col("province").isNotNull())
               .groupBy("day", "province", "ad_id").agg(F.count(F.lit(1)).alias("cnt")))
     return top_n(counts, ["day", "province"], "ad_id", n) \
         .select("day", "province", "rank", "ad_id", "cnt")
 
 
-def ad_fraud_summary_daily(clicks: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+def ad_fraud_summary_daily(tagged: DataFrame) -> DataFrame:
     """Per ad and UTC day: clicks, passed, rejected and capped users."""
-    tagged = ad_click_cap_tags(clicks, threshold)
     passed = F.col("status") == PASS
     return tagged.groupBy("day", "ad_id").agg(
         F.count(F.lit(1)).alias("clicks"), F.count(F.when(passed, 1)).alias("passed"),
@@ -97,9 +96,8 @@ def ad_fraud_summary_daily(clicks: DataFrame, threshold: int = THRESHOLD) -> Dat
         F.count_distinct(F.when(F.col("status") == WARN, F.col("user_id"))).alias("capped_users"))
 
 
-def ad_clicks_by_city_daily(clicks: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+def ad_clicks_by_city_daily(tagged: DataFrame) -> DataFrame:
     """Clicks, passed clicks and distinct clickers per province, city and day."""
-    tagged = ad_click_cap_tags(clicks, threshold)
     rows = tagged.where(F.col("province").isNotNull() & F.col("city").isNotNull())
     return rows.groupBy("day", "province", "city").agg(
         F.count(F.lit(1)).alias("clicks"),
@@ -107,14 +105,13 @@ def ad_clicks_by_city_daily(clicks: DataFrame, threshold: int = THRESHOLD) -> Da
         F.count_distinct("user_id").alias("users"))
 
 
-def ad_click_cap_by_hour_of_day(clicks: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+def ad_click_cap_by_hour_of_day(tagged: DataFrame) -> DataFrame:
     """Per hour of the UTC day (0-23): clicks, clicks the cap rejects, and
     warnings, to show when in the day the cap bites.
 
     The result has at most 24 rows; each task combines its clicks per hour
     before the shuffle, so only partial counts move.
     """
-    tagged = ad_click_cap_tags(clicks, threshold)
     hour = floor_div(F.pmod(F.col("epoch_s"), F.lit(86400)), 3600)
     return tagged.groupBy(hour.cast("int").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("clicks"),
@@ -130,7 +127,7 @@ def ad_unique_clickers_hourly(clicks: DataFrame) -> DataFrame:
 
 
 def run_ad_click_cap_by_hour_of_day(spark, tables_dir):
-    return ad_click_cap_by_hour_of_day(_clicks(spark, tables_dir))
+    return ad_click_cap_by_hour_of_day(ad_click_cap_tags(_clicks(spark, tables_dir)))
 
 
 def run_ad_clicks_by_province(spark, tables_dir):
@@ -138,28 +135,29 @@ def run_ad_clicks_by_province(spark, tables_dir):
 
 
 def run_ad_click_cap_tags(spark, tables_dir):
-    return ad_click_cap_tags(_clicks(spark, tables_dir)).select(
-        "seq", "user_id", "ad_id", "province", "epoch_s", "day", "click_no", "status")
+    """The tagged clicks, with passed clicks, warnings and drops written apart."""
+    tagged = write_apart(ad_click_cap_tags(_clicks(spark, tables_dir)), "status", run_dir(spark, "tagged-clicks"))
+    return tagged.select("seq", "user_id", "ad_id", "province", "epoch_s", "day", "click_no", "status")
 
 
 def run_ad_clicks_filtered(spark, tables_dir):
-    return ad_clicks_filtered(_clicks(spark, tables_dir))
+    return ad_clicks_filtered(ad_click_cap_tags(_clicks(spark, tables_dir)))
 
 
 def run_ad_blacklist(spark, tables_dir):
-    return ad_blacklist(_clicks(spark, tables_dir))
+    return ad_blacklist(ad_click_cap_tags(_clicks(spark, tables_dir)))
 
 
 def run_top_ads_per_province_daily(spark, tables_dir):
-    return top_ads_per_province_daily(_clicks(spark, tables_dir))
+    return top_ads_per_province_daily(ad_click_cap_tags(_clicks(spark, tables_dir)))
 
 
 def run_ad_fraud_summary_daily(spark, tables_dir):
-    return ad_fraud_summary_daily(_clicks(spark, tables_dir))
+    return ad_fraud_summary_daily(ad_click_cap_tags(_clicks(spark, tables_dir)))
 
 
 def run_ad_clicks_by_city_daily(spark, tables_dir):
-    return ad_clicks_by_city_daily(_clicks(spark, tables_dir))
+    return ad_clicks_by_city_daily(ad_click_cap_tags(_clicks(spark, tables_dir)))
 
 
 def run_ad_unique_clickers_hourly(spark, tables_dir):

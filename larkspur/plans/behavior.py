@@ -244,21 +244,19 @@ def cart_to_purchase_conversion_daily(events: DataFrame, within: int = DAY) -> D
     Each cart add looks at the earliest later purchase of its
     ``(visitor, item)``, found per hour bucket by the ordered matcher, so a
     visitor with a huge number of events is never sorted in one task.
-    Rows with no visitor id cannot be matched and are left out.
+    Rows with no visitor or item id cannot be matched and are left out.
     """
     b = F.trim("behavior")
-    rows = one_per_seq(events.where(b.isin("cart", "buy") & F.col("user_id").isNotNull())
-                       .select("seq", "user_id", "item_id", "category_id", "epoch_s",
-                               b.alias("b")))
+    rows = (events.where(b.isin("cart", "buy") & F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+            .select("seq", "user_id", "item_id", "category_id", "epoch_s", b.alias("b")))
     carts = followed_by(rows, ["user_id", "item_id"], F.col("b") == "cart",
-                        F.col("b") == "buy")
+                        F.col("b") == "buy", ["category_id"])
     bought = F.col("next").isNotNull() & (F.col("next.time") - F.col("epoch_s") < within)
     return carts.groupBy(utc_day().alias("day"), "category_id").agg(
         F.count(F.lit(1)).alias("carts"), F.count(F.when(bought, 1)).alias("purchased")
     ).withColumn("conversion_rate", F.col("purchased") / F.col("carts"))
 
 
-
 def repeat_buyers_by_category_daily(events: DataFrame) -> DataFrame:
     """Per UTC day and category: buyers, and those of them who had already
     bought in the category on an earlier day.

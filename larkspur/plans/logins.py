@@ -36,8 +36,7 @@ def login_fail_pairs(events: DataFrame, within_s: int = 2) -> DataFrame:
     address.  Columns: ``user_id, first_seq, first_fail_ts, last_seq,
     last_fail_ts, msg``.
     """
-    rows = one_per_seq(events.select("seq", "user_id", "epoch_s", "event_type")) \
-        .where(F.col("user_id").isNotNull())
+    rows = events.select("seq", "user_id", "epoch_s", "event_type").where(F.col("user_id").isNotNull())
     pairs = adjacent_pairs(rows, "user_id", _is_fail(), _is_fail(), within_s)
     return pairs.select("user_id", F.col("seq").alias("first_seq"),
                         F.timestamp_seconds("epoch_s").alias("first_fail_ts"),
@@ -54,8 +53,7 @@ def login_fail_pairs_by_address_hourly(events: DataFrame, within_s: int = 2) ->
     An address with pairs for many users is trying many accounts.  Pairs
     whose first failure has no address are left out.
     """
-    rows = one_per_seq(events.select("seq", "user_id", "ip", "epoch_s", "event_type")) \
-        .where(F.col("user_id").isNotNull())
+    rows = events.select("seq", "user_id", "ip", "epoch_s", "event_type").where(F.col("user_id").isNotNull())
     pairs = adjacent_pairs(rows, "user_id", _is_fail(), _is_fail(), within_s)
     return pairs.where(F.col("ip").isNotNull()).groupBy(hour_end().alias("window_end"), "ip").agg(
         F.count(F.lit(1)).alias("pairs"), F.count_distinct("user_id").alias("users"))
@@ -63,8 +61,7 @@ def login_fail_pairs_by_address_hourly(events: DataFrame, within_s: int = 2) ->
 
 def ip_fail_pairs(events: DataFrame, within_s: int = 2) -> DataFrame:
     """Two adjacent failures from one client address, across any users."""
-    rows = one_per_seq(events.select("seq", "user_id", "ip", "epoch_s", "event_type")) \
-        .where(F.col("ip").isNotNull())
+    rows = events.select("seq", "user_id", "ip", "epoch_s", "event_type").where(F.col("ip").isNotNull())
     pairs = adjacent_pairs(rows, "ip", _is_fail(), _is_fail(), within_s, ["user_id"])
     return pairs.select("ip", F.col("seq").alias("first_seq"),
                         F.col("user_id").alias("first_user_id"),

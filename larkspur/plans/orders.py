@@ -9,13 +9,14 @@ less than ``within_s`` seconds after it, and timed out otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.columns import hour_end, is_exactly, utc_day
 from larkspur.operators.dedup import one_per_seq
-from larkspur.operators.sequences import followed_by, nearest_match
-from larkspur.session import use_utc
+from larkspur.operators.sequences import followed_by, nearest_match, time_slices
+from larkspur.session import run_dir, use_utc
+from larkspur.sources.sinks import write_apart
 from larkspur.sources.tables import read_table
 
 FIFTEEN_MINUTES = 900
@@ -27,13 +28,13 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _typed(events: DataFrame) -> DataFrame:
-    return one_per_seq(events.where(F.col("event_type").isin("create", "pay"))
-                       .select("seq", "order_id", "event_type", "tx_id", "epoch_s"))
+    """Creations and payments of an order, copies included."""
+    return events.where(F.col("event_type").isin("create", "pay") & F.col("order_id").isNotNull())
 
 
 def matched_creates(events: DataFrame) -> DataFrame:
     """Every creation with its earliest later payment (``next``, or null)."""
-    rows = _typed(events).where(F.col("order_id").isNotNull())
+    rows = _typed(events).select("seq", "order_id", "event_type", "epoch_s")
     return followed_by(rows, "order_id", is_exactly("event_type", "create"),
                        is_exactly("event_type", "pay"))
 
@@ -68,16 +69,11 @@ def orders_timed_out(events: DataFrame, within_s: int = FIFTEEN_MINUTES) -> Data
                     F.lit("create").alias("event_type"), "status")
 
 
-def split_outcomes(outcomes: DataFrame) -> dict[str, DataFrame]:
-    """The two outputs of the matcher, one per status."""
-    return {s: outcomes.where(F.col("status") == s) for s in ("paid", "timeout")}
-
-
 def orphan_payments(events: DataFrame) -> DataFrame:
     """Payments with no creation of the same order before them."""
-    rows = _typed(events)
+    rows = _typed(events).select("seq", "order_id", "event_type", "tx_id", "epoch_s")
     m = nearest_match(rows, "order_id", "epoch_s", "seq", is_exactly("event_type", "create"),
-                      [], "_create", "before")
+                      ["tx_id"], "_create", "before")
     return (m.where(is_exactly("event_type", "pay") & F.col("_create").isNull())
             .select("order_id", F.col("seq").alias("pay_seq"),
                     F.timestamp_seconds("epoch_s").alias("pay_ts"), "tx_id"))
@@ -90,7 +86,7 @@ def repeated_payments(events: DataFrame) -> DataFrame:
     so a hot order combines before the shuffle; the join back is a
     sort-merge join that adaptive execution splits for skewed orders.
     """
-    pays = _typed(events).where(is_exactly("event_type", "pay"))
+    pays = one_per_seq(events.where(is_exactly("event_type", "pay")).select("seq", "order_id", "tx_id", "epoch_s"))
     first = pays.groupBy("order_id").agg(
         F.min(F.struct(F.col("epoch_s").alias("t"), F.col("seq").alias("s"))).alias("_first"))
     j = pays.join(first, "order_id")
@@ -145,6 +141,40 @@ def order_payment_funnel_hourly(events: DataFrame,
         F.count(F.when(F.col("pay_ts").isNull(), 1)).alias("never_paid"))
 
 
+def reconcile_payments(payments: DataFrame, receipts: DataFrame, within_s: int = 5,
+                       bucket: int = 3600) -> DataFrame:
+    """Payments and the provider's receipts, each with whether the other side
+    has its partner: the same ``tx_id`` at most ``within_s`` seconds apart.
+
+    Both inputs have ``seq, tx_id, epoch_s``; rows equal in ``seq`` are one.
+    Returns ``side, seq, tx_id, ts, status``: ``matched``, ``no_receipt`` (also
+    for payments with a null or empty ``tx_id``) or ``no_payment``.  Partners
+    are counted by running sums over time slices, so a transaction id that
+    occurs very often makes no pairs.
+    """
+    columns = ["seq", "tx_id", "epoch_s"]
+    is_payment = F.col("side") == "payment"
+    both = (payments.select(F.lit("payment").alias("side"), *columns)
+            .unionByName(receipts.select(F.lit("receipt").alias("side"), *columns))
+            .dropDuplicates(["side", "seq"]))
+    # Rows without an id match nothing; keeping their seq as key spreads them.
+    has_id = F.coalesce(F.col("tx_id") != "", F.lit(False))
+    both = both.withColumn("_no_id", F.when(~has_id, F.col("seq")))
+    by_time = Window.partitionBy("tx_id", "_no_id", "_bucket").orderBy("epoch_s")
+
+    def nearby(side):
+        ones = F.when(side, 1).otherwise(0)
+        until = F.sum(ones).over(by_time.rangeBetween(Window.unboundedPreceding, within_s))
+        return until - F.coalesce(F.sum(ones).over(by_time.rangeBetween(Window.unboundedPreceding, -within_s - 1)), F.lit(0))
+
+    partners = F.when(is_payment, nearby(~is_payment)).otherwise(nearby(is_payment))
+    rows = (time_slices(both, "epoch_s", within_s, within_s, bucket)
+            .withColumn("_matched", has_id & (partners > 0)).where("_whole"))
+    return rows.select("side", "seq", "tx_id", F.timestamp_seconds("epoch_s").alias("ts"),
+                       F.when(F.col("_matched"), "matched").when(is_payment, "no_receipt")
+                       .otherwise("no_payment").alias("status"))
+
+
 def run_orders_paid(spark, tables_dir):
     return orders_paid(_events(spark, tables_dir))
 
@@ -158,7 +188,9 @@ def run_orders_timed_out(spark, tables_dir):
 
 
 def run_order_outcomes(spark, tables_dir):
-    return order_outcomes(_events(spark, tables_dir)).drop("pay_seq")
+    """The outcomes, with paid and timed-out creations written apart."""
+    outcomes = order_outcomes(_events(spark, tables_dir)).drop("pay_seq")
+    return write_apart(outcomes, "status", run_dir(spark, "order-outcomes"))
 
 
 def run_orphan_payments(spark, tables_dir):

@@ -19,6 +19,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     writer.parquet(path)
 
 
+def write_apart(df: DataFrame, column: str, path: str) -> DataFrame:
+    """Write the rows of each value of ``column`` to their own folder
+    (``path/column=value``) in one pass, and return the whole table.
+
+    A reader of one value opens that folder only.
+    """
+    df.write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
