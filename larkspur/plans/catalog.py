@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from larkspur.plans import access, ads, audit, behavior, feeds, logins, marketing, orders
+from larkspur.plans import (access, accounts, ads, audience, audit, behavior, feeds, logins, marketing, orders,
+                            report)
 
 JOBS = {
     "hot_items": behavior.run_hot_items,
@@ -63,4 +64,10 @@ JOBS = {
     "ingest_access_log": feeds.run_ingest_access_log,
     "late_row_audit": audit.run_late_row_audit,
     "merge_behavior_events": behavior.run_merge_behavior_events,
+    "visitor_retention_daily": audience.run_visitor_retention_daily,
+    "items_bought_together": audience.run_items_bought_together,
+    "account_takeover_alerts": accounts.run_account_takeover_alerts,
+    "linked_account_groups": accounts.run_linked_account_groups,
+    "attribute_purchases_to_clicks": marketing.run_attribute_purchases_to_clicks,
+    "nightly_shop_report": report.run_nightly_shop_report,
 }
