@@ -23,6 +23,9 @@ def _c(col) -> Column:
 # Above this many windows per row, keyed sums go through change points.
 DENSE_RATIO = 4
 
+# Length of the blocks that a key's windows are summed in, in window lengths.
+BLOCK_WINDOWS = 8
+
 
 def sliding_sums(df: DataFrame, time_col, size: int, slide: int,
                  keys=(), values: dict[str, Column] | None = None,
@@ -40,8 +43,8 @@ def sliding_sums(df: DataFrame, time_col, size: int, slide: int,
     turns panes into change points (see :func:`_segment_windows`), and
     ``"auto"`` uses segments when there are keys and a row lies in more
     than four windows.  Segments shuffle two change points per pane instead
-    of one copy per window, but sort each key's change points in one task,
-    so without keys (one single sort of all panes) panes are expanded.
+    of one copy per window, but sort a key's change points of a time block in
+    one task, so without keys panes are expanded.
     """
     if size <= 0 or slide <= 0 or size % slide:
         raise ValueError("size must be a positive multiple of slide")
@@ -81,25 +84,28 @@ def _segment_windows(panes: DataFrame, keys, names, n: int) -> DataFrame:
     constant stretch is expanded into its windows only at the very end,
     with no shuffle after the expansion.
 
-    The running sum sorts one key's change points, at most two per pane:
-    that is bounded by the time span divided by the slide, whatever the
-    number of rows, so a key holding a third of all rows costs no more
-    than any other key with the same active time.
+    Window starts are cut into blocks of :data:`BLOCK_WINDOWS` window lengths,
+    and each block is summed on its own: a pane whose windows start in two
+    blocks enters both.  So one key's history is spread over many tasks, and a
+    task sorts at most two change points per pane of a block.
     """
+    block = n * BLOCK_WINDOWS
+    first, last = F.col("_pane") - F.lit(n - 1), F.col("_pane")
+    blocks = panes.withColumn("_block", F.explode(F.sequence(floor_div(first, block), floor_div(last, block))))
     # Both change points come out of one generator, so the panes (and
     # everything upstream of them) are computed once rather than once per
     # branch of a union.
-    enter = F.struct((F.col("_pane") - F.lit(n - 1)).alias("_point"),
+    enter = F.struct(F.greatest(first, F.col("_block") * block).alias("_point"),
                      *[F.col(k).alias(k) for k in names])
-    leave = F.struct((F.col("_pane") + F.lit(1)).alias("_point"),
+    leave = F.struct(F.least(last + 1, (F.col("_block") + 1) * block).alias("_point"),
                      *[(-F.col(k)).alias(k) for k in names])
-    points = panes.select(*keys, F.inline(F.array(enter, leave)))
-    # One shuffle by key serves both the merge of equal points and the
-    # running sum; grouping by (key, point) first would shuffle twice.  A
-    # point merges at most two rows, so no combine before it is lost.
-    changes = (points.repartition(*keys).groupBy(*keys, "_point")
+    points = blocks.select(*keys, "_block", F.inline(F.array(enter, leave)))
+    # One shuffle by key and block serves both the merge of equal points and
+    # the running sum; grouping by point first would shuffle twice.
+    part = [*keys, "_block"]
+    changes = (points.repartition(*part).groupBy(*part, "_point")
                .agg(*[F.sum(k).alias(k) for k in names]))
-    w = Window.partitionBy(*keys).orderBy("_point")
+    w = Window.partitionBy(*part).orderBy("_point")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seg = changes.select(*keys, "_point", F.lead("_point").over(w).alias("_until"),
                          *[F.sum(k).over(running).alias(k) for k in names])
