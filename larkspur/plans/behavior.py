@@ -360,14 +360,15 @@ def merge_behavior_events(events: DataFrame, path: str) -> int:
                                         "behavior", "epoch_s"), path)
 
 
-def run_merge_behavior_events(spark, tables_dir):
-    """Merge the whole table twice into a fresh clean table and return it:
-    the second merge finds every arrival number present and adds nothing."""
+def run_merge_behavior_events(spark, tables_dir, path=None):
+    """Merge the whole table into the clean table at ``path`` and return that.
+
+    Running it again on the same ``path`` adds only rows that are new.  Without
+    a ``path`` the table starts empty, in a folder of this run.
+    """
     from larkspur.session import run_dir
     from larkspur.sources.sinks import read_merged
 
-    path = f"{run_dir(spark, 'merge_behavior_events')}/clean"
-    events = _events(spark, tables_dir)
-    merge_behavior_events(events, path)
-    merge_behavior_events(events, path)
+    path = path or f"{run_dir(spark, 'merge_behavior_events')}/clean"
+    merge_behavior_events(_events(spark, tables_dir), path)
     return read_merged(spark, path)

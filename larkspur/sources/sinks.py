@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from larkspur.functions.columns import floor_div
+from larkspur.session import keep, run_dir
+from larkspur.sources.tables import is_folder
 
 SEQ_BLOCK = 1 << 20
 
@@ -29,34 +30,29 @@ def write_apart(df: DataFrame, column: str, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_new_rows(new: DataFrame, path: str, key: str = "seq") -> int:
     """Upsert rows by ``key`` into the Parquet table at ``path``.
 
     Rows whose key is already in the table are left out, so merging the
     same input again -- or any part of it, or a re-run after a stop --
     changes nothing.  The table is partitioned by blocks of keys
-    (``key_block``); the anti join carries the block, so only the blocks
-    present in the new rows are read.  Appends are committed atomically per
-    job, so a stopped job leaves no partial rows behind.  Returns the
-    number of rows added.
+    (``key_block``), of which only those between the smallest and the
+    greatest new key are read.  Appends are committed atomically per job, so a
+    stopped job leaves no partial rows behind.  Returns the number of rows
+    added.
     """
     spark = new.sparkSession
     incoming = new.dropDuplicates([key]).withColumn("key_block", floor_div(key, SEQ_BLOCK))
-    table = _existing(spark, path, incoming.schema)
-    if table is not None:
+    exists = is_folder(spark, path)
+    if exists:
+        low, high = new.agg(F.min(key), F.max(key)).first()
+        table = spark.read.schema(incoming.schema).parquet(path)
+        if low is not None:
+            table = table.where(F.col("key_block").between(low // SEQ_BLOCK, high // SEQ_BLOCK))
         incoming = incoming.join(table.select(key, "key_block"), [key, "key_block"], "left_anti")
-    checkpoint_dir = spark.sparkContext.getCheckpointDir()
-    if checkpoint_dir:
-        incoming = incoming.checkpoint()
+    incoming = keep(incoming, run_dir(spark, "merge"))
     added = incoming.count()
-    if added or table is None:
+    if added or not exists:
         incoming.write.mode("append").partitionBy("key_block").parquet(path)
     return added
 
