@@ -79,6 +79,13 @@ def _fail_on_bad(df: DataFrame, ok: str, what: str) -> DataFrame:
     return df.withColumn(ok, F.when(F.col(ok), F.lit(True)).otherwise(err))
 
 
+def parse_lines(lines: DataFrame, layout: Layout, *keep: str) -> DataFrame:
+    """Typed fields of feed lines with an ``_ok`` flag, after ``seq`` and the columns to ``keep``."""
+    cols, ok = _fields(F.col("line"), layout)
+    parsed = lines.select("seq", *keep, *cols, ok.alias("_ok"))
+    return parsed.select("seq", *keep, *_typed(cols, layout), "_ok")
+
+
 def ingest_lines(lines: DataFrame, layout: Layout, on_error: str = "drop") -> DataFrame:
     """Typed rows from feed lines of one topic (``seq, topic, line``).
 
@@ -87,14 +94,12 @@ def ingest_lines(lines: DataFrame, layout: Layout, on_error: str = "drop") -> Da
     fields are ignored.  Output: ``seq``, the layout's kept fields with the
     epoch field as ``ts``.
     """
-    rows = lines.where(F.col("topic") == layout.topic)
-    cols, ok = _fields(F.col("line"), layout)
-    parsed = rows.select("seq", *cols, ok.alias("_ok"))
+    parsed = parse_lines(lines.where(F.col("topic") == layout.topic), layout)
     if on_error == "fail":
         parsed = _fail_on_bad(parsed, "_ok", layout.topic)
     elif on_error != "drop":
         raise ValueError("on_error must be 'drop' or 'fail'")
-    return parsed.where("_ok").select("seq", *_typed(cols, layout))
+    return parsed.where("_ok").drop("_ok")
 
 
 def bad_lines(lines: DataFrame, layouts=tuple(LAYOUTS.values())) -> DataFrame:
@@ -109,8 +114,9 @@ def bad_lines(lines: DataFrame, layouts=tuple(LAYOUTS.values())) -> DataFrame:
 ACCESS_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Fields of space-separated web server log lines, with a ``_ok`` flag.
+def parse_access_log(lines: DataFrame, *keep: str) -> DataFrame:
+    """Fields of space-separated web server log lines, with an ``_ok`` flag,
+    after ``seq``, ``server`` and the columns to ``keep``.
 
     Fields 0, 2, 3, 5 and 6 are address, user, time, method and URL; two
     spaces make an empty field and extra fields are ignored.  A line is bad
@@ -120,7 +126,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), " ", -1)
     ts = F.try_to_timestamp(F.get(parts, 3), F.lit(ACCESS_TIME_FORMAT))
     ok = F.coalesce((F.size(parts) >= 7) & ts.isNotNull(), F.lit(False))
-    return lines.select("seq", "server", F.get(parts, 0).alias("ip"),
+    return lines.select("seq", "server", *keep, F.get(parts, 0).alias("ip"),
                         F.get(parts, 2).alias("user_id"), ts.alias("ts"),
                         F.get(parts, 5).alias("method"), F.get(parts, 6).alias("url"),
                         ok.alias("_ok"))

@@ -26,9 +26,9 @@ def read_windows(spark, path: str) -> DataFrame:
 
 
 def start(df: DataFrame, checkpoint: str, mode: str, sink=None, path: str | None = None,
-          once: bool = True, name: str | None = None) -> StreamingQuery:
+          once: bool = True, name: str | None = None, partition_by: str | None = None) -> StreamingQuery:
     """Start a streaming query writing either through ``sink`` (a function of
-    ``(batch, batch_id)``) or as Parquet files at ``path``.
+    ``(batch, batch_id)``) or as Parquet files at ``path`` (in a folder for each value of ``partition_by``).
 
     ``once`` processes what is available now and stops; otherwise the query
     keeps running on new input.
@@ -37,6 +37,8 @@ def start(df: DataFrame, checkpoint: str, mode: str, sink=None, path: str | None
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if sink is not None:
         writer = writer.foreachBatch(sink)
     else:
