@@ -60,6 +60,16 @@ def test_runs_go_on_where_they_ended(spark, tmp_path, job):
     assert sorted(again) == sorted(results[1])
 
 
+def test_province_clicks_almost_an_hour_late(spark, tmp_path):
+    for seq, time in enumerate([100, 4000, 500]):
+        clicks = spark.createDataFrame([(seq, 1, 1, "north", "a", START + time)] * 2,
+                                       "seq long, user_id long, ad_id long, province string, city string, epoch_s long")
+        clicks.coalesce(1).write.mode("append").parquet(str(tmp_path / "ad_clicks.parquet"))
+        hours = windows.run_ad_clicks_by_province_stream(spark, str(tmp_path), folder=str(tmp_path / "state"))
+    counts = [r.cnt for r in hours.collect()]
+    assert sum(counts) == 3 * 720 and counts.count(2) == 640 + 20
+
+
 def test_division_is_exact_beyond_doubles(spark):
     n = 3 * (2 ** 53 + 1) + 2
     assert spark.createDataFrame([(n,), (-1,)], "n long").select(floor_div("n", 3)).collect() == [(n // 3,), (-1,)]

@@ -80,10 +80,11 @@ def test_click_cap_stream_equals_batch(spark, tables):
                lambda r: r["epoch_s"], end - 1)
 
 
-def test_province_clicks_stream_within_batch(spark, tables):
+def test_province_clicks_stream_equals_batch(spark, tables):
     got = windows.run_ad_clicks_by_province_stream(spark, tables)
     want = ads.run_ad_clicks_by_province(spark, tables)
-    assert _minus(got, want) == []
+    assert got.count() == want.count() > 0
+    assert got.join(want, got.columns, "left_anti").isEmpty()
 
 
 def test_marketing_total_stream_within_batch(spark, tables):
