@@ -6,70 +6,63 @@ or before the deadline joins the burst if it is a failure and cancels it if
 it is not.  An event after the deadline closes the burst (reported when it
 holds ``min_fails`` failures) and is then handled afresh.
 
-The walk needs no state across a non-failure (it always leaves no burst
-open) nor across a gap longer than ``within`` between two failures.  So the
-events split into *pieces*: maximal runs of consecutive failures, one key
-each, with no gap over ``within``.  Pieces are found with the bucketed
-nearest-match operator, and only each piece -- a failure streak without a
-pause -- is folded in order, inside the JVM.  The piece's last burst is
-cancelled when the event right after the piece is a non-failure that comes
-by the deadline.
+What a burst would hold if it began at a given failure depends on the next
+``within`` seconds only, so running sums over overlapping time slices tell it
+for every failure, after one shuffle.  Which failures do begin a burst is plain
+where a streak of failures begins.  Later ones in a streak depend on the burst
+before them: the bursts that could be reported, at most one per key and second,
+are sorted by key and walked with the last beginning as the only state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.sequences import nearest_match
+from larkspur.operators.sequences import drop_copies, time_slices
 
 
 def failure_bursts(events: DataFrame, key: str, is_failure: Column, within_s: int = 2,
-                   min_fails: int = 2) -> DataFrame:
+                   min_fails: int = 2, bucket: int = 300) -> DataFrame:
     """One row per reported burst: ``key, first_seq, first_time, fails``.
 
-    ``events`` has one row per event with ``key``, ``seq`` and ``epoch_s``.
+    ``events`` has ``key``, ``seq`` and ``epoch_s``; copies of an event count
+    once.
     """
-    d = events.select(key, "seq", "epoch_s", is_failure.alias("_fail"))
-    d = nearest_match(d, key, "epoch_s", "seq", F.lit(True), ["_fail"], "_prev", "before")
-    d = nearest_match(d, key, "epoch_s", "seq", F.lit(True), ["_fail"], "_next", "after")
-    fails = d.where("_fail")
-    starts = F.col("_prev").isNull() | ~F.col("_prev._fail") | \
-        (F.col("epoch_s") - F.col("_prev.time") > within_s)
-    fails = fails.withColumn("_start", starts)
-    fails = nearest_match(fails, key, "epoch_s", "seq", F.col("_start"), [], "_open", "before")
-    fails = fails.withColumn("_piece", F.when(F.col("_start"), F.col("seq"))
-                             .otherwise(F.col("_open.seq")))
-    pieces = fails.groupBy(key, "_piece").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("epoch_s").alias("t"),
-                                             F.col("seq").alias("s")))).alias("_evs"),
-        F.max(F.struct(F.col("epoch_s").alias("t"), F.col("seq").alias("s"),
-                       F.col("_next").alias("n"))).alias("_last"))
-    zero = F.struct(F.lit(None).cast("long").alias("t0"), F.lit(None).cast("long").alias("s0"),
-                    F.lit(0).cast("long").alias("n"),
-                    F.array().cast("array<struct<t:bigint,s:bigint,n:bigint>>").alias("done"))
+    rows = events.select(key, "seq", "epoch_s", is_failure.alias("_fail"))
+    in_order = Window.partitionBy(key, "_bucket").orderBy("epoch_s", "seq")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    by_deadline = Window.partitionBy(key, "_bucket").orderBy("epoch_s").rangeBetween(
+        Window.unboundedPreceding, within_s)
+
+    def from_here(kind: Column) -> Column:
+        ones = kind.cast("long")
+        return F.sum(ones).over(by_deadline) - F.coalesce(F.sum(ones).over(earlier), F.lit(0))
+
+    rows = (drop_copies(time_slices(rows, "epoch_s", within_s, within_s, bucket), in_order)
+            .withColumn("_prev", F.lag(F.struct("epoch_s", "_fail")).over(in_order))
+            .withColumn("fails", from_here(F.col("_fail")))
+            .withColumn("_others", from_here(~F.col("_fail"))))
+    goes_on = F.coalesce(F.col("_prev._fail") & (F.col("epoch_s") - F.col("_prev.epoch_s") <= within_s), F.lit(False))
+    # A lone failure, or one that another event cancels, ends its streak: no later burst depends on it.
+    possible = rows.where(F.col("_whole") & F.col("_fail") & (F.col("_others") == 0)
+                          & (F.col("fails") >= min(min_fails, 2))
+                          & (~goes_on | (F.col("_prev.epoch_s") < F.col("epoch_s"))))
+    possible = possible.select(key, F.col("seq").alias("first_seq"), F.col("epoch_s").alias("first_time"), "fails",
+                               goes_on.alias("_goes_on"))
 
-    def step(acc, e):
-        opened = acc["t0"].isNotNull()
-        joins = opened & (e["t"] <= acc["t0"] + within_s)
-        closed = F.when(opened & (acc["n"] >= min_fails),
-                        F.array_append(acc["done"], F.struct(acc["t0"].alias("t"),
-                                                             acc["s0"].alias("s"),
-                                                             acc["n"].alias("n")))) \
-            .otherwise(acc["done"])
-        return F.when(joins, F.struct(acc["t0"].alias("t0"), acc["s0"].alias("s0"),
-                                      (acc["n"] + 1).alias("n"), acc["done"].alias("done"))) \
-            .otherwise(F.struct(e["t"].alias("t0"), e["s"].alias("s0"),
-                                F.lit(1).cast("long").alias("n"), closed.alias("done")))
+    def begun(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_key, deadline = None, 0
+        for batch in batches:
+            begins = []
+            for k, time, streak in zip(batch[key], batch["first_time"], batch["_goes_on"]):
+                begins.append(not streak or k != last_key or time > deadline)
+                if begins[-1]:
+                    last_key, deadline = k, time + within_s
+            yield batch[begins]
 
-    folded = pieces.withColumn("_acc", F.aggregate("_evs", zero, step))
-    term = F.col("_last.n")
-    cancelled = term.isNotNull() & ~term["_fail"] & \
-        (term["time"] <= F.col("_acc.t0") + within_s)
-    last = F.when((F.col("_acc.n") >= min_fails) & ~cancelled,
-                  F.array(F.struct(F.col("_acc.t0").alias("t"), F.col("_acc.s0").alias("s"),
-                                   F.col("_acc.n").alias("n")))) \
-        .otherwise(F.array().cast("array<struct<t:bigint,s:bigint,n:bigint>>"))
-    bursts = folded.select(key, F.explode(F.concat("_acc.done", last)).alias("b"))
-    return bursts.select(key, F.col("b.s").alias("first_seq"),
-                         F.col("b.t").alias("first_time"), F.col("b.n").alias("fails"))
+    return (possible.repartition(key).sortWithinPartitions(key, "first_time")
+            .mapInPandas(begun, possible.schema).where(F.col("fails") >= min_fails).drop("_goes_on"))

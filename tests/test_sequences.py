@@ -1,5 +1,7 @@
 """Event sequences on small made-up rows whose answers are written out."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from larkspur.plans import accounts, logins, orders
@@ -49,3 +51,31 @@ def test_receipts_match_within_five_seconds_either_way(spark):
     got = orders.reconcile_payments(payments, receipts).where(F.col("status") == "matched")
     assert sorted((r.side, r.seq) for r in got.collect()) == \
         [("payment", 1), ("payment", 2), ("receipt", 1), ("receipt", 2)]
+
+
+def test_account_failing_every_second_of_a_day(spark):
+    rows = spark.range(86400).selectExpr("id as seq", "7L as user_id", "'a' as ip", "'fail' as event_type", "id as epoch_s")
+    bursts = logins.login_fail_bursts(rows.union(rows.where("seq < 9"))).collect()
+    assert sorted((b.first_seq, b.fails) for b in bursts) == [(t, 3) for t in range(0, 86400, 3)]
+
+
+def test_bursts_equal_a_walk_over_the_events(spark):
+    chance = random.Random(5)
+    rows = [(seq, seq % 3, "a", chance.choice(["fail"] * 6 + ["success", None]), chance.randrange(590, 1200))
+            for seq in range(1500)]
+    want = []
+    for user in range(3):
+        first, fails = None, 0
+        events = sorted((time, seq, kind == "fail") for seq, u, _, kind, time in rows if u == user)
+        for time, seq, failed in [*events, (10 ** 6, 0, False)]:
+            if first and time > first[0] + 2:
+                want += [(user, first[1], fails)] if fails >= 2 else []
+                first = None
+            if not failed:
+                first = None
+            elif first:
+                fails += 1
+            else:
+                first, fails = (time, seq), 1
+    got = logins.login_fail_bursts(spark.createDataFrame(rows, LOGINS)).collect()
+    assert sorted((b.user_id, b.first_seq, b.fails) for b in got) == sorted(want) and len(want) > 50
