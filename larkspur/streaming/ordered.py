@@ -55,6 +55,16 @@ class OrderedJob:
     on_deadline: Callable = lambda carry: (carry, [])
 
 
+def _expire(job: OrderedJob, carry, now_ms: int) -> tuple:
+    """Run the deadlines that lie before ``now_ms``: each event meets the state
+    that it would meet however the input is cut into micro-batches."""
+    out = []
+    while carry is not None and (due := job.deadline(carry)) is not None and due < now_ms:
+        carry, rows = job.on_deadline(carry)
+        out.extend(rows)
+    return carry, out
+
+
 def _walker(job: OrderedJob, key_names: list[str]):
     out_cols = [c.split()[0] for c in job.output_schema.split(",")]
 
@@ -80,15 +90,13 @@ def _walker(job: OrderedJob, key_names: list[str]):
         user = carry.get("_user") if isinstance(carry, dict) else None
         out = []
         for ev in ready:
+            user, rows = _expire(job, user, ev["time"] * 1000)
+            out.extend(rows)
             user, rows = job.step(user, ev)
             out.extend(rows)
             last = (ev["time"], ev["seq"])
-        while user is not None:
-            due = job.deadline(user)
-            if due is None or due >= wm:
-                break
-            user, rows = job.on_deadline(user)
-            out.extend(rows)
+        user, rows = _expire(job, user, wm)
+        out.extend(rows)
         due = job.deadline(user) if user is not None else None
         times = [r["time"] * 1000 for r in buffer] + ([due] if due is not None else [])
         if last is not None and last[0] * 1000 >= wm:

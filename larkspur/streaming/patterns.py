@@ -165,10 +165,14 @@ def ad_click_cap_stream(clicks: DataFrame, threshold: int = 100,
     return walk_ordered(rows, ["user_id", "ad_id", "day"], click_cap_job(threshold), delay)
 
 
-def _batches(spark: SparkSession, df: DataFrame, job: str, outputs) -> dict[str, DataFrame]:
+def _batches(spark: SparkSession, df: DataFrame, job: str, outputs,
+             folder: str | None = None) -> dict[str, DataFrame]:
     """Run ``df`` to the end of its input, writing each output of
-    ``outputs`` (name -> function of the micro-batch) per batch id."""
-    base = run_dir(spark, job)
+    ``outputs`` (name -> function of the micro-batch) per batch id.
+
+    Progress, state and outputs lie in ``folder``, where the next run goes on.
+    """
+    base = folder or run_dir(spark, job)
 
     def sink(batch, batch_id):
         batch.persist()
@@ -195,39 +199,39 @@ def _with_ts(df: DataFrame, *cols: str) -> DataFrame:
     return df
 
 
-def run_login_fail_pairs_stream(spark, tables_dir):
+def run_login_fail_pairs_stream(spark, tables_dir, folder: str | None = None):
     use_utc(spark)
     df = login_fail_pairs_stream(read_table_stream(spark, tables_dir, "login_events"))
-    out = _batches(spark, df, "login_fail_pairs_stream", {"warnings": lambda b: b})["warnings"]
+    out = _batches(spark, df, "login_fail_pairs_stream", {"warnings": lambda b: b}, folder)["warnings"]
     return _with_ts(out, "first_epoch_s", "last_epoch_s").select(
         "user_id", "first_seq", F.col("first_ts").alias("first_fail_ts"), "last_seq",
         F.col("last_ts").alias("last_fail_ts"), "msg")
 
 
-def run_login_fail_bursts_stream(spark, tables_dir):
+def run_login_fail_bursts_stream(spark, tables_dir, folder: str | None = None):
     use_utc(spark)
     df = login_fail_bursts_stream(read_table_stream(spark, tables_dir, "login_events"))
-    out = _batches(spark, df, "login_fail_bursts_stream", {"bursts": lambda b: b})["bursts"]
+    out = _batches(spark, df, "login_fail_bursts_stream", {"bursts": lambda b: b}, folder)["bursts"]
     return _with_ts(out, "first_epoch_s").select(
         "user_id", "first_seq", F.col("first_ts").alias("first_fail_ts"), "fails")
 
 
-def run_order_timeouts_stream(spark, tables_dir):
+def run_order_timeouts_stream(spark, tables_dir, folder: str | None = None):
     """Both outputs of the order matcher as one table with ``status``."""
     use_utc(spark)
     df = order_timeouts_stream(read_table_stream(spark, tables_dir, "order_events"))
     outs = _batches(spark, df, "order_timeouts_stream", {
         "paid": lambda b: b.where(F.col("status") == "paid"),
-        "timeout": lambda b: b.where(F.col("status") == "timeout")})
+        "timeout": lambda b: b.where(F.col("status") == "timeout")}, folder)
     both = outs["paid"].unionByName(outs["timeout"])
     return _with_ts(both, "create_epoch_s", "pay_epoch_s")
 
 
-def run_ad_click_cap_stream(spark, tables_dir):
+def run_ad_click_cap_stream(spark, tables_dir, folder: str | None = None):
     """Passed clicks and warnings written by the live cap, as one table."""
     use_utc(spark)
     df = ad_click_cap_stream(read_table_stream(spark, tables_dir, "ad_clicks"))
     outs = _batches(spark, df, "ad_click_cap_stream", {
         "passed": lambda b: b.where(F.col("status") == PASS),
-        "warnings": lambda b: b.where(F.col("status") == WARN)})
+        "warnings": lambda b: b.where(F.col("status") == WARN)}, folder)
     return outs["passed"].unionByName(outs["warnings"])

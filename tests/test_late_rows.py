@@ -4,7 +4,7 @@ import pytest
 
 from larkspur.functions.columns import floor_div
 from larkspur.sources.tables import read_table_stream
-from larkspur.streaming import behavior, windows
+from larkspur.streaming import behavior, patterns, windows
 from larkspur.streaming.sinks import run_until_done, start
 
 # Made-up times: the third row comes 60 s late and the last one closes all windows.
@@ -70,6 +70,18 @@ def test_province_clicks_almost_an_hour_late(spark, tmp_path):
     assert sum(counts) == 3 * 720 and counts.count(2) == 640 + 20
 
 
+def test_order_timeouts_go_on_where_they_ended(spark, tmp_path):
+    parts = [[(1, 1, "create", 0), (2, 2, "create", 0), (3, 3, "create", 100)],
+             [(4, 1, "pay", 950), (5, 3, "pay", 951), (6, 9, "pay", 5000)], [(7, 9, "pay", 9000)]]
+    for part in parts:
+        rows = [(seq, order, kind, None, START + time) for seq, order, kind, time in part]
+        events = spark.createDataFrame(rows, "seq long, order_id long, event_type string, tx_id string, epoch_s long")
+        events.coalesce(1).write.mode("append").parquet(str(tmp_path / "order_events.parquet"))
+        got = patterns.run_order_timeouts_stream(spark, str(tmp_path), folder=str(tmp_path / "state"))
+    assert sorted((r.order_id, r.status, r.pay_seq) for r in got.collect()) == \
+        [(1, "timeout", None), (2, "timeout", None), (3, "paid", 5)]
+
+
 def test_division_is_exact_beyond_doubles(spark):
     n = 3 * (2 ** 53 + 1) + 2
     assert spark.createDataFrame([(n,), (-1,)], "n long").select(floor_div("n", 3)).collect() == [(n // 3,), (-1,)]
