@@ -71,7 +71,7 @@ def plain_integer(col, bits: int = 64) -> Column:
     """
     c = _c(col)
     target = "bigint" if bits == 64 else "int"
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast(target))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast(target))
 
 
 def bitmap_offset(user_id="user_id", bits: int = 1 << 29, seed: int = 61) -> Column:
