@@ -1,12 +1,12 @@
-"""Near-duplicate documents by weighted MinHash, banding and verification.
+"""Near-duplicate documents by MinHash, banding and verification.
 
-A document is its distinct shingles of five words, weighted by how often they
-occur.  ProbMinHash lets every shingle arrive at random slots of the
-signature as a Poisson process whose rate is its weight; each slot keeps its
-first arrival.  Two signatures agree in a slot with the probability Jaccard
-similarity of the documents.  A shingle stops as soon as its next arrival
-comes after the last first arrival of all slots, so long texts cost little
-more than one draw per shingle.
+A document is its distinct shingles of five words; how often one occurs does
+not matter.  ProbMinHash lets every shingle arrive at random slots of the
+signature as a Poisson process, of the same rate in every document; each slot
+keeps its first arrival.  Two signatures agree in a slot with the Jaccard
+similarity of the documents, which is also what decides on a link.  A shingle
+stops as soon as its next arrival comes after the last first arrival of all
+slots, so long texts cost little more than one draw per shingle.
 
 Signatures are cut into bands.  Documents that share a band meet at one
 pivot, the member that shares most bands with others, so a group of any size
@@ -68,8 +68,8 @@ def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, count
 
 
 def _shingle_batches(batches: Iterator[pa.RecordBatch], width: int):
-    """The ids, the words of each text and its shingles with their counts, for
-    parts of each batch of ``id, text``: words take far more room than text."""
+    """The ids, the words of each text and its distinct shingles, for parts of
+    each batch of ``id, text``: words take far more room than text."""
     for batch in batches:
         texts = batch.column(1).cast(pa.binary())
         sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
@@ -77,7 +77,7 @@ def _shingle_batches(batches: Iterator[pa.RecordBatch], width: int):
             words = [plain_words(t) for t in texts[first:end].to_pylist()]
             hashes = hash_words([w for own in words for w in own])
             ends = np.cumsum([0, *map(len, words)])
-            yield batch.column(0)[first:end], words, [np.unique(shingles(hashes[a:b], width), return_counts=True)
+            yield batch.column(0)[first:end], words, [np.unique(shingles(hashes[a:b], width))
                                                       for a, b in zip(ends, ends[1:])]
 
 
@@ -87,10 +87,9 @@ def sketch(docs: DataFrame, bands: int, rows: int, width: int) -> DataFrame:
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, words, sets in _shingle_batches(batches, width):
-            sizes = [len(s) for s, _ in sets]
-            signature = signatures(
-                np.repeat(np.arange(len(sets)), sizes), np.concatenate([s for s, _ in sets]),
-                1 + np.log(np.concatenate([n for _, n in sets])), len(sets), bands * rows)
+            sizes = [len(s) for s in sets]
+            signature = signatures(np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets),
+                                   np.ones(sum(sizes)), len(sets), bands * rows)
             banded = signature.reshape(-1, rows)
             factors = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(rows)], np.uint64)
             hashed = _mix((banded * factors).sum(axis=1, dtype=np.uint64)).view(np.int64)
@@ -110,7 +109,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, _, own in _shingle_batches(batches, width):
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array([s.view(np.int64) for s, _ in own], pa.list_(pa.int64()))],
+                [ids, pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64()))],
                 names=["doc_id", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -61,6 +61,19 @@ def test_classes_match_all_pairs(spark):
     assert got == brute_classes(rows)
 
 
+def test_repeated_section_in_one_copy(spark):
+    # Made-up pairs of near copies; one of each pair repeats half of its text many times.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    rows = []
+    for k in range(60):
+        words = [word() for _ in range(200)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:100] * 400 + words[100:] + [word() for _ in range(12)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    got = {r.doc_id: r.class_id for r in nd.near_duplicates(docs).collect()}
+    assert got == brute_classes(rows) == {i: i - i % 2 for i, _ in rows}
+
+
 def test_empty_table_and_null_ids(spark):
     kind = "text string, doc_id long"
     assert nd.near_duplicates(spark.createDataFrame([], kind)).collect() == []
