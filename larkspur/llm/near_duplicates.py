@@ -8,12 +8,14 @@ similarity of the documents, which is also what decides on a link.  A shingle
 stops as soon as its next arrival comes after the last first arrival of all
 slots, so long texts cost little more than one draw per shingle.
 
-Signatures are cut into bands.  Documents that share a band meet at one
-pivot, the member that shares most bands with others, so a group of any size
-costs one comparison per member and band at most, and never all pairs.  The
-pairs are verified with the exact Jaccard similarity of their shingle sets,
-and linked documents form classes.  Copies with the same words count as one
-document until the end.
+Signatures are cut into bands, and documents that share a band are compared by
+the exact Jaccard similarity of their shingle sets.  They first meet at one
+pivot, the member that shares most bands with others; linked documents form
+classes, so a group of plain copies of any size costs one comparison per
+member and band.  Members of a band that are then still in different classes
+are compared with each other, in blocks of limited size, until no link between
+two classes is left.  Copies with the same words count as one document until
+the end.
 """
 
 from __future__ import annotations
@@ -116,19 +118,101 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, shingles array<long>")
 
 
-def candidate_pairs(members: DataFrame, folder: str) -> DataFrame:
-    """``a, b``: each node of ``members(node, bucket)`` with the pivots of its buckets."""
+def pivot_members(members: DataFrame, folder: str) -> DataFrame:
+    """``node, bucket, pivot``: the ``members(node, bucket)`` of shared buckets but the pivots themselves."""
     crowded = keep(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/crowded")
     shared = keep(members.join(crowded, "bucket"), f"{folder}/shared")
     pull = keep(shared.groupBy("node").agg(F.sum("n").alias("pull")), f"{folder}/pull")
     pivots = keep(shared.join(pull, "node").groupBy("bucket")
                   .agg(F.max(F.struct("pull", "node")).alias("pivot")), f"{folder}/pivots")
-    return (shared.join(pivots, "bucket").select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
-            .where("a != b").distinct())
+    return shared.join(pivots, "bucket").select("node", "bucket", F.col("pivot.node").alias("pivot")).where("node != pivot")
+
+
+def open_blocks(members: DataFrame, block_shingles: int, folder: str) -> DataFrame:
+    """``node, class, size, bucket, x, y, member, probe``: blocks in which all pairs
+    of ``members(node, bucket, class, size)`` of a bucket, but of different classes, meet.
+
+    Every such pair has a probe, a node outside the bucket's largest class.
+    Members are dealt into ``x`` and probes into ``y`` by a hash, so that a
+    block has about ``block_shingles`` of either.  Of buckets with the same
+    members only one is taken.
+    """
+    parts = members.groupBy("bucket", "class").agg(F.sum("size").alias("size"), F.count("*").alias("n"),
+                                                   F.bit_xor(F.xxhash64("node")).alias("nodes"))
+    buckets = parts.groupBy("bucket").agg(
+        F.count("*").alias("classes"), F.sum("size").alias("total"), F.max(F.struct("size", "class")).alias("main"),
+        F.sum("n").alias("n"), F.bit_xor("nodes").alias("nodes")).where("classes > 1")
+    buckets = keep(buckets.groupBy("n", "nodes", "total").agg(F.min(F.struct("bucket", "main")).alias("one")).select(
+        "one.bucket", F.col("one.main.class").alias("main"), F.ceil(F.col("total") / block_shingles).alias("xs"),
+        F.ceil((F.col("total") - F.col("one.main.size")) / block_shingles).alias("ys")), f"{folder}/open")
+    dealt = (members.join(buckets, "bucket").withColumn("minor", F.col("class") != F.col("main"))
+             .withColumn("own_x", F.pmod(F.xxhash64("node"), "xs")).withColumn("own_y", F.pmod(F.xxhash64("bucket", "node"), "ys")))
+    row = F.transform(F.sequence(F.lit(0).cast("long"), F.col("ys") - 1), lambda y: F.struct(F.col("own_x").alias("x"), y.alias("y")))
+    column = F.transform(F.sequence(F.lit(0).cast("long"), F.col("xs") - 1), lambda x: F.struct(x.alias("x"), F.col("own_y").alias("y")))
+    cells = F.when(F.col("minor"), F.array_union(row, column)).otherwise(row)
+    return dealt.select("*", F.inline(cells)).select(
+        "node", "class", "size", "bucket", "x", "y", (F.col("x") == F.col("own_x")).alias("member"),
+        (F.col("minor") & (F.col("y") == F.col("own_y"))).alias("probe"))
+
+
+def class_links(sets: list[np.ndarray], classes: np.ndarray, member: np.ndarray, probe: np.ndarray,
+                similarity: float) -> list[tuple[int, int]]:
+    """Pairs of a probe and a member, at least ``similarity`` alike, that tie all classes which such pairs tie.
+
+    Similar sets have similar sizes and share one of their rarest elements,
+    so only those pairs are counted out.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, element, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    element = rank[element]
+    element = element[np.lexsort((element, owner))]
+    starts = np.cumsum(sizes) - sizes
+    rare = sizes - np.ceil(similarity * sizes - 1e-6).astype(np.int64) + 1
+    leading = np.arange(len(element)) - starts[owner] < rare[owner]
+    posted = np.flatnonzero(leading & member[owner])
+    posted = posted[np.argsort(element[posted], kind="stable")]
+    holders, ends = owner[posted], np.searchsorted(element[posted], np.arange(len(counts) + 1))
+    classes, links, marked = classes.copy(), [], np.zeros(len(counts), bool)
+    for p in np.flatnonzero(probe):
+        own = element[starts[p]:starts[p] + sizes[p]]
+        near = np.unique(np.concatenate([holders[ends[e]:ends[e + 1]] for e in own[:rare[p]]]))
+        near = near[(classes[near] != classes[p])
+                    & (np.minimum(sizes[near], sizes[p]) >= similarity * np.maximum(sizes[near], sizes[p]) - 1e-6)]
+        if not len(near):
+            continue
+        marked[own] = True
+        common = np.array([np.count_nonzero(marked[element[starts[q]:starts[q] + sizes[q]]]) for q in near])
+        marked[own] = False
+        for q in near[common >= similarity * (sizes[near] + sizes[p] - common)]:
+            if classes[q] != classes[p]:
+                links.append((p, q))
+                classes[classes == classes[q]] = classes[p]
+    return links
+
+
+def missed_links(blocks: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: classes that a link between two nodes of one of the ``blocks`` ties together."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table["class"].combine_chunks()
+        shingled = table["shingles"].combine_chunks()
+        offsets, values = shingled.offsets.to_numpy(), shingled.values.to_numpy()
+        links = class_links([values[a:b] for a, b in zip(offsets, offsets[1:])], ids.dictionary_encode().indices.to_numpy(),
+                            table["member"].to_numpy(), table["probe"].to_numpy(), similarity)
+        a, b = (pa.array([link[k] for link in links], pa.int64()) for k in (0, 1))
+        return pa.table({"a": ids.take(a), "b": ids.take(b)})
+
+    kind = blocks.schema["class"].dataType.simpleString()
+    return (blocks.join(sets.withColumnRenamed("doc_id", "node"), "node")
+            .select("bucket", "x", "y", "class", "member", "probe", "shingles")
+            .groupBy("bucket", "x", "y").applyInArrow(compare, f"a {kind}, b {kind}"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5,
-                    bands: int = 20, rows: int = 5) -> DataFrame:
+                    bands: int = 20, rows: int = 5, block_shingles: int = 1 << 18) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs(doc_id, text)``.
 
     ``class_id`` is the smallest ``doc_id`` of the documents tied together by
@@ -145,7 +229,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5,
                  .select("content", F.col("first.doc_id").alias("node"), "first.bands"), f"{folder}/texts")
     members = keep(texts.select("node", F.posexplode("bands").alias("band", "hash"))
                    .select("node", F.xxhash64("band", "hash").alias("bucket")).distinct(), f"{folder}/members")
-    pairs = keep(candidate_pairs(members, folder), f"{folder}/pairs")
+    met = keep(pivot_members(members, folder), f"{folder}/met")
+    pairs = keep(met.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), f"{folder}/pairs")
 
     compared = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = keep(shingle_sets(docs.join(keep(compared, f"{folder}/compared"), "doc_id", "left_semi"), width),
@@ -154,7 +239,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5,
     links = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
              .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
              .where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b"))
-    components = connected_components(links)
+    first = keep(connected_components(links), f"{folder}/first")
+    sizes = sets.groupBy(F.col("doc_id").alias("node")).agg(F.max(F.size("shingles")).cast("long").alias("size"))
+    known = keep(sizes.join(first, "node", "left").select("node", "size", F.coalesce("component", "node").alias("class")),
+                 f"{folder}/known")
+    blocks = open_blocks(met.select("node", "bucket").join(known, "node"), block_shingles, folder)
+    missed = keep(missed_links(blocks, sets, similarity), f"{folder}/missed")
+    merged = connected_components(missed).select(F.col("node").alias("class"), F.col("component").alias("merged"))
+    components = known.join(merged, "class", "left").select("node", F.coalesce("merged", "class").alias("component"))
     classes = keep(texts.join(components, "node", "left")
                    .select("content", F.coalesce("component", "node").alias("class_id")), f"{folder}/classes")
     return (sketches.select("doc_id", "content").join(classes, "content", "left")

@@ -61,6 +61,18 @@ def test_classes_match_all_pairs(spark):
     assert got == brute_classes(rows)
 
 
+def test_texts_of_shared_passages(spark):
+    # Made-up texts, each of 10 out of 20 shared passages.
+    rng = random.Random(2)
+    passages = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(40)) for _ in range(20)]
+    rows = [(i, " ".join(passages[k] for k in sorted(rng.sample(range(20), 10)))) for i in range(700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    want = brute_classes(rows)
+    for block in (1 << 18, 5000):
+        got = {r.doc_id: r.class_id for r in nd.near_duplicates(docs, bands=40, block_shingles=block).collect()}
+        assert got == want
+
+
 def test_repeated_section_in_one_copy(spark):
     # Made-up pairs of near copies; one of each pair repeats half of its text many times.
     rng = random.Random(5)
