@@ -1,21 +1,18 @@
 """Scoring texts with a weighted backoff automaton of smoothed n-grams.
 
-Every word of the training texts is counted.  Words that are frequent enough
-become states, pairs of neighbours that are frequent enough become arcs
-between them, and every state has a failure arc with the weight that its arcs
-leave over; it leads to the root, which knows all words.  Scoring walks a text
-once from left to right, carries the state, and adds up log-probabilities.
-
-The automaton is small by construction: at most ``1 / state_share`` words and
-``1 / arc_share`` pairs can have those shares of all words.  The counts of all
-words grow with the corpus, so they stay distributed: texts are dealt into
-blocks, and each block receives the counts of its own words only.
+Every word of the training texts is counted and is a state.  Pairs of
+neighbours seen more than once are arcs between them, and every state has a
+failure arc with the weight that its arcs leave over; it leads to the root,
+which knows all words.  Scoring walks a text once from left to right, carries
+the state, and adds up log-probabilities.
+
+Words and pairs grow with the corpus, so their counts stay distributed: texts
+are dealt into blocks, and each block receives only the part of the automaton
+that its own words and pairs make up.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.llm.tables import fold, read_corpus
+from larkspur.llm.words import hash_words
 from larkspur.session import keep, run_dir
 
 #: The token that ends every text; no word is empty.
 END = b""
 DISCOUNT = 0.75
+#: Stands for the start of a text where words stand as hashes.
+START = 0
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -59,77 +59,86 @@ class Automaton(NamedTuple):
         return float(np.log10(direct + np.where(state >= 0, self.failure[state], 1.0) * root).sum())
 
 
-def count_words(blocks: DataFrame) -> DataFrame:
-    """``block, word, n`` of ``blocks(block, text, train)``: each word of a
-    block with its count in training texts, 0 if it is only in others."""
+def count_ngrams(blocks: DataFrame) -> DataFrame:
+    """``block, word, before, code, n`` of ``blocks(block, text, train)``: each word
+    and each pair of a block with its count in training texts, 0 if it is only in others.
+
+    ``code`` is a hash of the word.  A pair has no ``word`` but the hash of the one ``before``.
+    """
 
     def count(table: pa.Table) -> pa.Table:
-        counts, other = Counter(), set()
-        for text, train in zip(table["text"].cast(pa.binary()), table["train"].to_pylist()):
-            (counts if train else other).update(tokens(text.as_py()))
-        words = [*counts, *(other - counts.keys())]
-        return pa.table({"block": pa.array(np.full(len(words), table["block"][0].as_py())), "word": pa.array(words, pa.binary()),
-                         "n": pa.array([counts[w] for w in words], pa.int64())})
-
-    return blocks.groupBy("block").applyInArrow(count, "block long, word binary, n long")
-
-
-def count_pairs(texts: DataFrame, states: dict[bytes, int]) -> DataFrame:
-    """``arc, n``: neighbouring states of all ``texts(text)`` and their count."""
-    width = len(states) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            walks = [np.zeros(0, np.int64)]
-            for text in batch.column(0).cast(pa.binary()):
-                here = np.array([width - 1, *[states.get(w, -1) for w in tokens(text.as_py())]], np.int64)
-                walks.append((here[:-1] * width + here[1:])[(here[:-1] >= 0) & (here[1:] >= 0)])
-            arcs, counts = np.unique(np.concatenate(walks), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(arcs), pa.array(counts)], names=["arc", "n"])
-
-    return texts.select("text").mapInArrow(count, "arc long, n long").groupBy("arc").agg(F.sum("n").alias("n"))
-
-
-def build_automaton(texts: DataFrame, words: DataFrame, total: int, n_texts: int, state_share: float, arc_share: float) -> Automaton:
-    """The automaton of the training ``texts`` from all ``words(word, total)``."""
-    frequent = words.where(F.col("total") >= max(1, total * state_share)).orderBy("word").collect()
-    states = {bytes(r.word): k for k, r in enumerate(frequent)}
-    visits = np.array([*[r.total for r in frequent], n_texts], float)
-    pairs = count_pairs(texts, states).where(F.col("n") >= max(2, total * arc_share)).toPandas().sort_values("arc")
-    arcs, own = pairs["arc"].to_numpy(np.int64), pairs["n"].to_numpy(float) - DISCOUNT
-    state = arcs // len(visits)
-    failure = 1 - np.bincount(state, own, len(visits)) / np.maximum(visits, 1)
-    return Automaton(states, arcs, own / visits[state], failure)
-
-
-def score_texts(docs: DataFrame, train: str, state_share: float = 2 ** -14, arc_share: float = 2 ** -20,
-                block_characters: int = 8 << 20) -> DataFrame:
+        texts = [tokens(t.as_py()) for t in table["text"].cast(pa.binary())]
+        sizes = np.array([len(t) for t in texts])
+        coded = pa.array([w for t in texts for w in t], pa.binary()).dictionary_encode()
+        here, width = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary) + 1
+        train = np.repeat(table["train"].to_numpy(), sizes).astype(float)
+        before = np.append(0, here[:-1])
+        before[np.cumsum(sizes) - sizes] = width - 1
+        pairs, at = np.unique(before * width + here, return_inverse=True)
+        codes = np.append(hash_words(coded.dictionary.to_pylist()).view(np.int64), START)
+        n = np.concatenate([np.bincount(here, train), np.bincount(at, train)]).astype(np.int64)
+        return pa.table({
+            "block": pa.array(np.full(len(n), table["block"][0].as_py())),
+            "word": pa.concat_arrays([coded.dictionary, pa.nulls(len(pairs), pa.binary())]),
+            "before": pa.concat_arrays([pa.nulls(width - 1, pa.int64()), pa.array(codes[pairs // width])]),
+            "code": pa.array(np.append(codes[:-1], codes[pairs % width])), "n": pa.array(n)})
+
+    return blocks.groupBy("block").applyInArrow(count, "block long, word binary, before long, code long, n long")
+
+
+def build_automaton(known: pa.Table, n_texts: int, start_arcs: float) -> Automaton:
+    """The automaton of the words and pairs in ``known(word, before, code, total, arcs)``.
+
+    ``arcs`` is what all arcs of a word count, also those not in ``known``;
+    ``start_arcs`` is the same for the start of the ``n_texts`` training texts.
+    """
+    words, pairs = known.filter(known["word"].is_valid()), known.filter(known["before"].is_valid())
+    codes = np.append(words["code"].to_numpy(), START)
+    order = np.argsort(codes)
+    place = lambda column: order[np.searchsorted(codes, pairs[column].to_numpy(), sorter=order)]
+    visits = np.maximum(np.append(words["total"].to_numpy(), n_texts), 1).astype(float)
+    state = place("before")
+    arcs = state * len(visits) + place("code")
+    ascending = np.argsort(arcs)
+    return Automaton({w: k for k, w in enumerate(words["word"].to_pylist())}, arcs[ascending],
+                     ((pairs["total"].to_numpy() - DISCOUNT) / visits[state])[ascending],
+                     1 - np.append(words["arcs"].to_numpy(), start_arcs) / visits)
+
+
+def score_texts(docs: DataFrame, train: str, least: int = 2, block_characters: int = 8 << 20) -> DataFrame:
     """Log-probabilities of all ``docs(doc_id, text)``, learned from those where the column ``train`` is true.
 
     Returns ``doc_id``, ``train``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (single words with 0.5 added
-    to every count) and ``score`` (the automaton's).  Null texts are empty:
+    to every count) and ``score`` (the automaton's, with an arc for every pair
+    seen ``least`` times, however large the corpus is).  Null texts are empty:
     one token, the end.  A null in ``train`` counts as false.
     """
     folder = run_dir(docs.sparkSession, "language-model")
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     docs = docs.select("doc_id", "text", F.coalesce(F.col(train), F.lit(False)).alias("train"))
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(size // block_characters + 1)))
-    word = Window.partitionBy("word")
-    counts = keep(count_words(blocks).select(
-        "block", "word", F.sum("n").over(word).alias("total"),
-        (F.row_number().over(word.orderBy("block")) == 1).alias("first")), f"{folder}/counts")
-    words = counts.where("first and total > 0").select("word", "total")
-    total, distinct = (int(x or 0) for x in words.agg(F.sum("total"), F.count("*")).first())
-    training = docs.where("train")
-    automaton = build_automaton(training, words, total, training.count(), state_share, arc_share)
+    ngram = Window.partitionBy("code", "before", "word")
+    counts = keep(count_ngrams(blocks).select(
+        "block", "word", "before", "code", F.sum("n").over(ngram).alias("total"),
+        (F.row_number().over(ngram.orderBy("block")) == 1).alias("first"))
+        .where(F.col("word").isNotNull() | (F.col("total") >= least)), f"{folder}/counts")
+    words, pairs = counts.where("word is not null"), counts.where("word is null")
+    total, distinct = (int(x or 0) for x in words.where("first and total > 0").agg(F.sum("total"), F.count("*")).first())
+    arcs = keep(pairs.where("first").groupBy(F.col("before").alias("code")).agg(F.sum(F.col("total") - DISCOUNT).alias("arcs")),
+                f"{folder}/arcs")
+    n_texts, start_arcs = docs.where("train").count(), arcs.where(F.col("code") == START).agg(F.sum("arcs")).first()[0] or 0.0
+    columns = ["block", "word", "before", "code", "total"]
+    known_ngrams = (words.join(arcs, "code", "left").select(*columns, F.coalesce("arcs", F.lit(0.0)).alias("arcs"))
+                    .union(pairs.select(*columns, F.lit(0.0))))
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        count = dict(zip(known["word"].to_pylist(), known["total"].to_pylist()))
+        automaton = build_automaton(known, n_texts, start_arcs)
+        count = known.filter(known["word"].is_valid())["total"].to_numpy()
         rows = []
         for doc_id, text, train in zip(texts["doc_id"].to_pylist(), texts["text"].cast(pa.binary()), texts["train"].to_pylist()):
             own = tokens(text.as_py())
-            n = np.fromiter((count[w] for w in own), np.float64, len(own))
+            n = count[[automaton.states[w] for w in own]].astype(float)
             base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1))).sum()
             # What the discount takes from seen words is spread over all and one unknown word.
             root = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * distinct / (distinct + 1)) / total if total else np.ones(len(own))
@@ -140,7 +149,7 @@ def score_texts(docs: DataFrame, train: str, state_share: float = 2 ** -14, arc_
     id_type = docs.schema["doc_id"].dataType.simpleString()
     result = pa.schema([("doc_id", pa.string() if id_type == "string" else pa.int64()), ("train", pa.bool_()), ("n_tokens", pa.int64()),
                         ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    return (blocks.groupBy("block").cogroup(counts.select("block", "word", "total").groupBy("block")).applyInArrow(
+    return (blocks.groupBy("block").cogroup(known_ngrams.groupBy("block")).applyInArrow(
         score, f"doc_id {'string' if id_type == 'string' else 'long'}, train boolean, n_tokens long, n_known long, "
                "train_tokens long, base_score double, score double"))
 

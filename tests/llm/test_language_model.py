@@ -46,6 +46,18 @@ def test_odd_texts(spark):
     assert scored[3].score == pytest.approx(scored[20].score) and scored[20].score < 0
 
 
+def test_rare_pairs_have_arcs_in_a_large_corpus(spark):
+    # Made-up texts: a pair of words seen three times among 200,000 others.
+    rows = [(i, "filler " * 2000, True) for i in range(100)] + [(200 + i, "zig zag", True) for i in range(3)]
+    rows += [(300, "zig zag", False), (301, "zag zig", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    got = {r.doc_id: r for r in lm.score_texts(docs, "train", block_characters=100_000).collect()}
+    assert got[300].base_score == pytest.approx(got[301].base_score)
+    # After the start: 3 of 103 texts; then each word follows in 3 of 3 cases.
+    want = math.log10((3 - 0.75) / 103) + 2 * math.log10((3 - 0.75) / 3)
+    assert got[300].score == pytest.approx(want, abs=0.01) and got[301].score < want - 3
+
+
 def test_walk_uses_arcs_and_failures():
     import numpy as np
 
