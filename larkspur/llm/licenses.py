@@ -86,8 +86,71 @@ elastic-2.0 | elastic | elastic license 2 0
 openrail | openrail | (?:bigscience |creativeml )?open ?rail(?: m)?(?: license)?
 proprietary | reserved | all rights reserved
 proprietary | proprietary | proprietary and confidential
+mit | mit | (?:apache 2 0|apache license 2 0|bsd 3 clause|unlicense|gpl 2 0|gpl 3 0) or mit
+mit | merchantability | the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability
+apache-2.0 | apache | apache 2 0
+mpl-2.0 | mozilla | subject to the terms of the mozilla public license v ?2 0
+mpl-2.0 | mozilla | mozilla org mpl 2 0
+mpl-1.1 | mozilla | mozilla org mpl 1 1
+mpl-1.1 | mpl | mpl 1 1
+mpl-2.0 | mpl | mpl 2 0
+epl-1.0 | eclipse | eclipse org legal epl v10
+epl-2.0 | eclipse | eclipse org legal epl (?:v20|2 0)
+edl-1.0 | eclipse | eclipse distribution license(?: version| v)? ?1 0
+bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted
+bsd-3-clause | bsd | (?:new|modified|revised|3 clause|three clause) bsd license
+bsd-2-clause | bsd | (?:freebsd|2 clause bsd|two clause bsd) license
+bsd-4-clause | advertising | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+zlib | misrepresented | the origin of this software must not be misrepresented
+boost-1.0 | boost | boost org license 1 0
+cddl-1.0 | development | common development and distribution license(?: cddl)?(?: version| v)? ?1 0
+cddl-1.1 | development | common development and distribution license(?: cddl)?(?: version| v)? ?1 1
+unlicense | unlicense | unlicense org
+cc0-1.0 | creativecommons | creativecommons org publicdomain zero 1 0
+ofl-1.1 | ofl | scripts sil org ofl
+upl-1.0 | universal | universal permissive license(?: upl)?(?: version| v)? ?1 0
+ecl-2.0 | educational | educational community license(?: version| v)? ?2 0
+qpl-1.0 | public | q public license(?: version| v)? ?1 0
+lppl | latex | latex project public license
+cecill-2.1 | cecill | cecill(?: free software)?(?: license)?(?: agreement)?(?: version| v)? ?2 1
+cecill | cecill | cecill(?: free software)? license
+mulanpsl-2.0 | mulan | mulan (?:psl|permissive software license) ?v?2
+zpl-2.1 | zope | zope public license(?: zpl)?(?: version| v)? ?2 1
+ipl-1.0 | ibm | ibm public license(?: version| v)? ?1 0
+apsl-2.0 | apple | apple public source license(?: version| v)? ?2 0
+cpal-1.0 | common | common public attribution license(?: version| v)? ?1 0
+w3c | w3c | w3c software(?: notice and| and document)? license
+x11 | x11 | x11 license
+beerware | beer | beer ?ware license
+sleepycat | sleepycat | sleepycat license
+vim | vim | vim license
+json | evil | the software shall be used for good not evil
+blueoak-1.0.0 | blue | blue oak model license(?: version)? 1 0 0
+polyform-noncommercial-1.0.0 | polyform | polyform noncommercial license 1 0 0
+rpl-1.5 | reciprocal | reciprocal public license(?: version)? 1 5
+nposl-3.0 | profit | non profit open software license(?: version)? 3 0
+llama | llama | llama (?:2 |3 |3 1 |3 2 |3 3 |4 )?community license
+gemma | gemma | gemma terms of use
 """
 
+#: Identifiers that files declare after "SPDX-License-Identifier:".
+SPDX = """
+0bsd afl-1.1 afl-1.2 afl-2.0 afl-2.1 afl-3.0 apache-1.0 apache-1.1 apache-2.0 apsl-1.0 apsl-1.1 apsl-1.2 apsl-2.0
+artistic-1.0 artistic-2.0 beerware blueoak-1.0.0 bsd-1-clause bsd-2-clause bsd-2-clause-patent bsd-3-clause
+bsd-3-clause-clear bsd-3-clause-lbnl bsd-4-clause bsl-1.0 busl-1.1 cal-1.0 cc0-1.0 cddl-1.0 cddl-1.1 cecill-1.0
+cecill-2.0 cecill-2.1 cecill-b cecill-c cpal-1.0 cpl-1.0 curl ecl-1.0 ecl-2.0 efl-2.0 elastic-2.0 epl-1.0 epl-2.0
+eupl-1.0 eupl-1.1 eupl-1.2 fair ftl hpnd icu ijg imagemagick intel ipa ipl-1.0 isc json libpng libpng-2.0 lpl-1.02
+lppl-1.0 lppl-1.3a lppl-1.3c miros mit mit-0 mit-cmu mpl-1.0 mpl-1.1 mpl-2.0 mpl-2.0-no-copyleft-exception ms-pl ms-rl
+mulanpsl-1.0 mulanpsl-2.0 nasa-1.3 ncsa npl-1.0 npl-1.1 nposl-3.0 ntp odbl-1.0 odc-by-1.0 ofl-1.0 ofl-1.1 oldap-2.8
+openssl osl-1.0 osl-2.0 osl-2.1 osl-3.0 parity-7.0.0 pddl-1.0 php-3.0 php-3.01 polyform-noncommercial-1.0.0
+polyform-small-business-1.0.0 postgresql psf-2.0 python-2.0 qpl-1.0 rpl-1.1 rpl-1.5 ruby sgi-b-2.0 simpl-2.0 sissl
+sleepycat sspl-1.0 tcl unicode-3.0 unicode-dfs-2016 unlicense upl-1.0 vim vsl-1.0 w3c watcom-1.0 wtfpl x11 xnet zlib
+zpl-2.0 zpl-2.1
+"""
+#: Identifiers whose label is another one.
+SPDX_LABELS = {"bsl-1.0": "boost-1.0", "psf-2.0": "python-2.0"}
+DECLARED = "spdx license identifier"
+
 #: Families whose versions are written alike: label, keyword, words, versions.
 GNU = [("gpl", "gnu", "gnu general public license", "1.0 2.0 3.0"),
        ("gpl", "gpl", "gpl", "1.0 2.0 3.0"),
@@ -97,9 +160,9 @@ GNU = [("gpl", "gnu", "gnu general public license", "1.0 2.0 3.0"),
        ("agpl", "affero", "gnu affero general public license", "3.0"),
        ("agpl", "agpl", "agpl", "3.0"),
        ("gfdl", "documentation", "gnu free documentation license", "1.1 1.2 1.3")]
-COMMONS = {"by": "attribution", "by-sa": "attribution sharealike", "by-nd": "attribution noderiv(?:ative)?s",
-           "by-nc": "attribution noncommercial", "by-nc-sa": "attribution noncommercial sharealike",
-           "by-nc-nd": "attribution noncommercial noderiv(?:ative)?s"}
+COMMONS = {"by": "attribution", "by-sa": "attribution share ?alike", "by-nd": "attribution no ?deriv(?:ative)?s",
+           "by-nc": "attribution non ?commercial", "by-nc-sa": "attribution non ?commercial share ?alike",
+           "by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s"}
 COMMONS_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
 
 
@@ -109,19 +172,31 @@ def signature_rules() -> list[tuple[str, str, str, int]]:
     for line in FAMILIES.strip().splitlines():
         label, keyword, pattern = line.split(" | ")
         rules.append((label, keyword, pattern, 2 if any(c.isdigit() for c in label) else 1))
+    for name in SPDX.split():
+        rules.append((SPDX_LABELS.get(name, name), "spdx", f"{DECLARED} {name.replace('-', ' ').replace('.', ' ')}", 3))
     for label, keyword, words, versions in GNU:
         for version in versions.split():
             number = version.removesuffix(".0").replace(".", " ") + ("(?: 0)?" if version.endswith(".0") else "")
             stated = f"{words}(?: version| v)? ?{number}"
             rules += [(f"{label}-{version}", keyword, stated, 2),
                       (f"{label}-{version}-or-later", keyword, f"{stated} or (?:at your option )?(?:any )?later", 3)]
+            if words.startswith("gnu"):
+                notice = f"{words} as published by the free software foundation (?:either )?version {number} of the license"
+                rules += [(f"{label}-{version}", keyword, notice, 2),
+                          (f"{label}-{version}-or-later", keyword, f"{notice} or at your option any later version", 3)]
+            else:
+                declared = f"{DECLARED} {label} {version.replace('.', ' ')}"
+                rules += [(f"{label}-{version}", "spdx", f"{declared}(?: only)?", 3),
+                          (f"{label}-{version}-or-later", "spdx", f"{declared}(?: or later|\\+)", 3)]
     for kind, name in COMMONS.items():
         short = f"cc {kind.replace('-', ' ')}"
         rules.append((f"cc-{kind}", "cc", short, len(kind) // 3 + 1 if kind != "by" else 1))
+        rules.append((f"cc-{kind}", "commons", f"creative commons {name}", 1))
         for version in COMMONS_VERSIONS.split():
             number = version.replace(".", " ")
             rules += [(f"cc-{kind}-{version}", "cc", f"{short} {number}", 3),
-                      (f"cc-{kind}-{version}", "commons", f"creative commons {name} {number}", 3)]
+                      (f"cc-{kind}-{version}", "commons", f"creative commons {name}(?: license)?(?: version| v)? ?{number}", 3),
+                      (f"cc-{kind}-{version}", "creativecommons", f"creativecommons org licenses {kind.replace('-', ' ')} {number}", 3)]
     return [(label, keyword, pattern, min(priority, 3)) for label, keyword, pattern, priority in rules]
 
 

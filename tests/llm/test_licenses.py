@@ -30,6 +30,42 @@ CASES = {
 }
 
 
+# Notices as projects print them, and the labels other than base phrases that they must give.
+GNU_NOTICE = "under the terms of the GNU {} License as published by\n * the Free Software Foundation, either version {} of the License, or\n * (at your option) any later version."
+NOTICES = {
+    "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+    "# SPDX-License-Identifier: MPL-2.0": "mpl-2.0", "SPDX-License-Identifier: MIT-0": "mit-0",
+    "SPDX-License-Identifier: (MIT OR Apache-2.0)": "apache-2.0,mit", "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2.0,mit",
+    "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0", "SPDX-License-Identifier: GPL-2.0+": "gpl-2.0-or-later",
+    "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1-or-later", "SPDX-License-Identifier: BSL-1.0": "boost-1.0",
+    "Creative Commons Attribution-ShareAlike License": "cc-by-sa", "Creative Commons Attribution License": "cc-by",
+    "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd-4.0",
+    "http://creativecommons.org/licenses/by-sa/3.0/": "cc-by-sa-3.0",
+    GNU_NOTICE.format("General Public", 3): "gpl,gpl-3.0-or-later", GNU_NOTICE.format("Affero General Public", 3): "agpl-3.0-or-later",
+    GNU_NOTICE.format("Lesser General Public", 2.1): "lgpl-2.1-or-later",
+    "Distributed under the Boost Software License, Version 1.0.": "boost-1.0",
+    "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
+    "The origin of this software must not be misrepresented;": "zlib",
+    "available under the Eclipse Public License 2.0": "epl-2.0", "The Universal Permissive License (UPL), Version 1.0": "upl-1.0",
+    "Common Development and Distribution License (CDDL) Version 1.0": "cddl-1.0",
+    "The Software shall be used for Good, not Evil.": "json",
+}
+
+
+def test_notices(spark):
+    docs = spark.createDataFrame(list(enumerate(NOTICES)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert {t: got[i] for i, t in enumerate(NOTICES)} == NOTICES
+
+
+def test_every_declared_identifier_has_its_label(spark):
+    names = licenses.SPDX.split()
+    docs = spark.createDataFrame([(i, f"/* SPDX-License-Identifier: {n} */") for i, n in enumerate(names)], "doc_id long, text string")
+    for r in licenses.scan_licenses(docs).collect():
+        assert licenses.SPDX_LABELS.get(names[r.doc_id], names[r.doc_id]) in r.labels.split(",")
+
+
 def test_labels_and_places(spark):
     texts = [None, *CASES, "word " * 30000 + "mit license " * 3000]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] * 2, "doc_id long, text string, label string")
