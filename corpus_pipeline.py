@@ -4,7 +4,7 @@ Each stage takes ``(spark, docs, tables_dir)`` with the documents that the
 stage before it kept, and returns a DataFrame:
 
 1. ``language``: learn the languages from the labels and drop documents that
-   are in none, having no letters;
+   are in none: without letters, or too far from every language's profile;
 2. ``near copies``: keep one document, that with the smallest id, of every
    group of near copies;
 3. ``benchmark``: drop documents that quote the benchmark;
@@ -26,7 +26,9 @@ from larkspur.session import keep, run_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text is in one of the languages that the labels name."""
     judged = language.identify(docs, language.learn_profiles(docs), prediction="_language", score="_score")
-    return judged.where(F.col("_language") != language.UNKNOWN).select(docs.columns)
+    judged = keep(judged, f"{run_dir(spark, 'known-languages')}/judged")
+    least = language.lowest_score(judged, "_score")
+    return judged.where((F.col("_language") != language.UNKNOWN) & (F.col("_score") > 0) & (F.col("_score") >= least)).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

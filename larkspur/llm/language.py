@@ -118,6 +118,16 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = 300, p
     return docs.select(*[docs[f.name] for f in kept]).mapInArrow(judge_batches, f"{names}, `{prediction}` string, `{score}` double")
 
 
+def lowest_score(judged: DataFrame, score: str = "score") -> float:
+    """A score that texts in one of the known languages do not fall below.
+
+    Half of what all but a hundredth of the labelled documents in
+    ``judged(lang, ...)`` reach; 0 without any.
+    """
+    reached = judged.where(F.col("lang").isNotNull() & (F.col(score) > 0)).agg(F.percentile_approx(score, 0.01, 10000)).first()[0]
+    return (reached or 0.0) / 2
+
+
 def run_language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = read_corpus(spark, tables_dir, "documents").withColumn("held_out", fold(F.col("doc_id"), 4) == 2)

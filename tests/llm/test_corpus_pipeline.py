@@ -24,3 +24,14 @@ def test_stages(spark, tmp_path):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), tables).schema == docs.schema
+
+
+def test_texts_in_no_known_language_are_dropped(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    # Made-up unlabelled texts in scripts that no label names, one with a few Latin letters.
+    others = ["Съешь же ещё этих мягких французских булок, да выпей чаю. " * 5, "今天天气很好，我们一起去公园散步吧。" * 9,
+              "Быстрая лиса прыгает через ленивую собаку, а потом спит до утра в лесу (see FAQ). " * 5]
+    row = lambda i, text: tuple({"doc_id": i, "text": text, "n_chars": len(text)}.get(c) for c in docs.columns)
+    added = spark.createDataFrame([row(-1 - i, t) for i, t in enumerate(others)], docs.schema)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs.union(added), sf0001).collect()}
+    assert kept == {r.doc_id for r in docs.where("text rlike '[A-Za-z]'").collect()}
