@@ -44,17 +44,17 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
     return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 2, least: int = 32, most: int = 4096) -> Grammar:
-    """Replace pairs of ``ids`` for some ``rounds``, never across the document ``ends``.
+def compress(ids: np.ndarray, ends: np.ndarray, least: int = 32, most: int = 4096) -> Grammar:
+    """Replace pairs of ``ids`` until none occurs ``least`` times, never across the document ``ends``.
 
-    A round replaces up to ``most`` different pairs that occur ``least`` times.
+    A round replaces up to ``most`` different pairs.
     """
     symbols = ids.astype(np.int64)
     last = np.zeros(len(ids), bool)
     last[ends[ends > 0] - 1] = True
     terminals = int(ids.max(initial=-1)) + 1
     rules, lengths = np.zeros((0, 2), np.int64), np.ones(terminals, np.int64)
-    for _ in range(rounds):
+    while True:
         pairs = (symbols[:-1] << 32) | symbols[1:]
         pairs[last[:-1]] = -1
         ordered = np.sort(pairs)

@@ -19,6 +19,14 @@ def test_grammar_round_trip():
             assert (token_files.expand(grammar, a, b) == ids[a:b]).all()
 
 
+def test_no_frequent_pair_is_left():
+    passage = np.random.default_rng(6).integers(0, 5000, 64)
+    ids = np.tile(passage, 500).astype(np.int32)
+    grammar = token_files.compress(ids, np.arange(64, len(ids) + 1, 64))
+    assert len(grammar.symbols) == 500 and grammar.lengths.max() == 64
+    assert (token_files.expand(grammar, 0, len(ids)) == ids).all()
+
+
 def expected(rows, end_id):
     library, start = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), 0
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
