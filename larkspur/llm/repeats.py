@@ -41,7 +41,7 @@ from larkspur.session import keep, run_dir
 LENGTH, ANCHOR = 50, 28
 TEXT_AT_ONCE = 8 << 20
 POSITIONS_AT_ONCE = 1 << 20
-ANCHORS_IN_SHARD = 1 << 19
+ANCHORS_IN_SHARD = 1 << 18
 #: Anchors found in more documents than this are dealt out string by string.
 CROWDED = 20_000
 
@@ -266,17 +266,15 @@ def pieces_to_compare(blocks: DataFrame, marks: DataFrame, shard_bits: int) -> D
         starts = np.concatenate([found.low[once], found.low[each] + own])
         sizes = np.concatenate([found.high[once] - found.low[once], np.zeros(len(each), np.int64)]) + LENGTH
         ids = np.array([i or 0 for i in block.ids], np.int64)[owner[np.concatenate([once, each])]]
-        hashes = np.concatenate([found.hashes[once], np.zeros(len(each), np.uint64)])
-        text, offsets = _join(block.text, starts, sizes)
-        digests = _mix(_pieces(text, offsets, sizes).of(offsets, sizes) + sizes.astype(np.uint64))
-        hashes[len(once):] = digests[len(once):]
+        digests = hash_pieces(block.text, starts, sizes)
+        hashes = np.append(found.hashes[once], digests[len(once):])
         # Of equal pieces in the block only that of the earliest document is sent; it settles the others.
         order = np.lexsort((ids, digests))
         new = np.append(True, np.diff(digests[order]) != 0)[:len(order)]
         leader = order[np.flatnonzero(new)][np.cumsum(new) - 1]
         last = sizes[order] - LENGTH
-        equal = (sizes[leader] == sizes[order]) & (compare_bytes(text, offsets[leader], offsets[order]) == 0)
-        equal &= compare_bytes(text, offsets[leader] + np.where(equal, last, 0), offsets[order] + np.where(equal, last, 0)) == 0
+        equal = (sizes[leader] == sizes[order]) & (compare_bytes(block.text, starts[leader], starts[order]) == 0)
+        equal &= compare_bytes(block.text, starts[leader] + np.where(equal, last, 0), starts[order] + np.where(equal, last, 0)) == 0
         settled = equal & (ids[leader] < ids[order])
         known, sent = order[settled], order[~settled]
         whole = copies[block.ends[copies] - block.starts[copies] >= LENGTH]
@@ -288,21 +286,25 @@ def pieces_to_compare(blocks: DataFrame, marks: DataFrame, shard_bits: int) -> D
         for a, b in zip(cuts, np.append(cuts[1:], len(shards))):
             part = sent[a:b]
             rows.append((shards[a], block.id, starts[part].tobytes(), sizes[part].tobytes(), ids[part].tobytes(),
-                         pa.compress(_join(text, offsets[part], sizes[part])[0].tobytes(), "zstd", asbytes=True)))
+                         pa.compress(_join(block.text, starts[part], sizes[part]).tobytes(), "zstd", asbytes=True)))
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECES)], schema=PIECES)
 
     return (blocks.select("block", "ids", "sizes", "texts").groupBy("block").cogroup(marks.groupBy("of"))
             .applyInArrow(cut, "shard long, block long, starts binary, sizes binary, ids binary, text binary"))
 
 
-def _join(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pieces of ``text`` one after the other, and where each begins."""
-    offsets = np.cumsum(sizes) - sizes
-    return text[np.repeat(starts - offsets, sizes) + np.arange(sizes.sum())], offsets
+def hash_pieces(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each piece of ``text``, of up to twice 50 bytes."""
+    result = np.zeros(len(starts), np.uint64)
+    for at in range(0, len(text), POSITIONS_AT_ONCE):
+        own = np.flatnonzero((starts >= at) & (starts < at + POSITIONS_AT_ONCE))
+        result[own] = Hashed(text[at:at + POSITIONS_AT_ONCE + 2 * LENGTH]).of(starts[own] - at, sizes[own])
+    return _mix(result + sizes.astype(np.uint64))
 
 
-def _pieces(text: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> Hashed:
-    return Hashed(text, np.arange(len(text)) - np.repeat(offsets, sizes))
+def _join(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The pieces of ``text`` one after the other."""
+    return text[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
 def earlier_copies(pieces: DataFrame) -> DataFrame:
@@ -316,7 +318,7 @@ def earlier_copies(pieces: DataFrame) -> DataFrame:
         offsets = np.cumsum(sizes) - sizes
         piece = np.repeat(np.arange(len(sizes)), sizes - LENGTH + 1)
         shift = np.arange(len(piece)) - np.repeat(np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1), sizes - LENGTH + 1)
-        order, equal = sort_suffixes(_pieces(text, offsets, sizes), offsets[piece] + shift)
+        order, equal = sort_suffixes(Hashed(text, np.arange(len(text)) - np.repeat(offsets, sizes)), offsets[piece] + shift)
         groups = np.flatnonzero(~equal)
         first = np.repeat(np.minimum.reduceat(ids[piece[order]], groups), np.diff(np.append(groups, len(order))))
         copied = np.sort(order[first < ids[piece[order]]])
@@ -356,11 +358,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             return result.empty_table()
         block = Block(blocks.to_pylist()[0])
         starts, sizes = (np.frombuffer(b"".join(hits[name].to_pylist()), np.int64) for name in ("starts", "sizes"))
-        edges = np.bincount(starts, minlength=len(block.text) + 1) - np.bincount(starts + sizes, minlength=len(block.text) + 1)
-        repeated = np.cumsum(edges)[:-1] > 0
+        begin, end = np.sort(starts), np.sort(starts + sizes)
+        cuts = np.searchsorted(begin, np.append(block.starts, len(block.text)))
         kept, spans = [], []
-        for a, b in zip(block.starts, block.ends):
-            own = repeated[a:b]
+        for a, b, first, last in zip(block.starts, block.ends, cuts, cuts[1:]):
+            edges = np.bincount(begin[first:last] - a, minlength=b - a + 1) - np.bincount(end[first:last] - a, minlength=b - a + 1)
+            own = np.cumsum(edges)[:-1] > 0
             turns = np.flatnonzero(np.diff(np.concatenate([[False], own, [False]]).astype(np.int8)))
             spans.append([{"start": x, "stop": y} for x, y in turns.reshape(-1, 2).tolist()])
             kept.append(block.text[a:b][~own].tobytes())
