@@ -39,9 +39,9 @@ from larkspur.llm.words import slices
 from larkspur.session import keep, run_dir
 
 LENGTH, ANCHOR = 50, 28
-TEXT_AT_ONCE = 8 << 20
-POSITIONS_AT_ONCE = 1 << 20
-ANCHORS_IN_SHARD = 1 << 18
+TEXT_AT_ONCE = 4 << 20
+POSITIONS_AT_ONCE = 1 << 18
+ANCHORS_IN_SHARD = 1 << 17
 #: Anchors found in more documents than this are dealt out string by string.
 CROWDED = 20_000
 
