@@ -61,6 +61,12 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values begins and ends."""
+    turns = np.flatnonzero(values[1:] != values[:-1]) + 1
+    return np.append([0][:len(values)], turns).astype(np.int64), np.append(turns, [len(values)][:len(values)]).astype(np.int64)
+
+
 class Hashed:
     """A text whose substrings can be compared by hash.
 
@@ -112,10 +118,8 @@ def sort_suffixes(hashed: Hashed, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     """
     bucket = hashed.of(starts, LENGTH // 2)
     order = np.argsort(bucket, kind="stable")
-    new = np.append(True, np.diff(bucket[order]) != 0)[:len(order)]
-    firsts = np.flatnonzero(new)
-    sizes = np.diff(np.append(firsts, len(order)))
-    first, size, width = np.repeat(firsts, sizes), np.repeat(sizes, sizes), 1
+    firsts, ends = runs(bucket[order])
+    first, size, width = np.repeat(firsts, ends - firsts), np.repeat(ends - firsts, ends - firsts), 1
     while len(active := np.flatnonzero(size > width)):
         begin, end, own = first[active], first[active] + size[active], order[active]
         run = (active - begin) // width
@@ -128,7 +132,7 @@ def sort_suffixes(hashed: Hashed, starts: np.ndarray) -> tuple[np.ndarray, np.nd
         order[active - (run % 2) * width + low - other] = own
         width *= 2
     compared = np.append(np.int8(-1), compare_bytes(hashed.text, starts[order[:-1]], starts[order[1:]]))[:len(order)]
-    if (compared[~new] > 0).any():  # Two different substrings had one hash.
+    if (compared[first < np.arange(len(order))] > 0).any():  # Two different substrings had one hash.
         order = np.argsort(np.lib.stride_tricks.sliding_window_view(hashed.text, LENGTH)[starts].copy().view(f"S{LENGTH}").ravel(), kind="stable")
         compared = np.append(np.int8(-1), compare_bytes(hashed.text, starts[order[:-1]], starts[order[1:]]))
     return order, compared == 0
@@ -161,8 +165,9 @@ def find_anchors(text: np.ndarray, ends: np.ndarray, takes_part: np.ndarray) ->
                 whole[max(0, begin - at):max(0, ends[document] - at)] = False
         starts = np.flatnonzero(whole)
         places = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        turns = np.flatnonzero(np.append(True, places[1:] != places[:-1])[:len(places)])
-        found.append((hashes[places[turns]], starts[turns] + at, starts[np.append(turns[1:], len(starts)) - 1][:len(turns)] + at))
+        firsts, lasts = runs(places)
+        # The smallest of several hashes is mostly small; mixed again they spread evenly.
+        found.append((_mix(~hashes[places[firsts]]), starts[firsts] + at, starts[lasts - 1] + at))
     return Anchors(*map(np.concatenate, zip(*found))) if found else Anchors(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)
 
 
@@ -214,9 +219,8 @@ def shared_anchors(blocks: DataFrame, shard_bits: int) -> DataFrame:
                 pairs = np.unique(which * len(block.ends) + owner) // len(block.ends)
                 documents = np.minimum(np.bincount(pairs, minlength=len(distinct)), 65535).astype(np.uint16)
                 shards = (distinct >> np.uint64(32)).astype(np.int64)
-                cuts = np.flatnonzero(np.append(True, np.diff(shards) != 0)[:len(shards)])
                 rows = [{"block": block.id, "shard": shards[a], "hashes": distinct[a:b].astype(np.uint32).tobytes(), "documents": documents[a:b].tobytes()}
-                        for a, b in zip(cuts, np.append(cuts[1:], len(shards)))]
+                        for a, b in zip(*runs(shards))]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     def count(shard: pa.Table) -> pa.Table:
@@ -262,7 +266,8 @@ def pieces_to_compare(blocks: DataFrame, marks: DataFrame, shard_bits: int) -> D
         mark = np.where(np.isin(owner, copies), 0, mark)
         once, crowded = np.flatnonzero(mark == 1), np.flatnonzero(mark == 2)
         each = np.repeat(crowded, found.high[crowded] - found.low[crowded] + 1)
-        own = np.arange(len(each)) - np.repeat(np.flatnonzero(np.append(True, np.diff(each) != 0)[:len(each)]), found.high[crowded] - found.low[crowded] + 1)
+        firsts, lasts = runs(each)
+        own = np.arange(len(each)) - np.repeat(firsts, lasts - firsts)
         starts = np.concatenate([found.low[once], found.low[each] + own])
         sizes = np.concatenate([found.high[once] - found.low[once], np.zeros(len(each), np.int64)]) + LENGTH
         ids = np.array([i or 0 for i in block.ids], np.int64)[owner[np.concatenate([once, each])]]
@@ -270,8 +275,8 @@ def pieces_to_compare(blocks: DataFrame, marks: DataFrame, shard_bits: int) -> D
         hashes = np.append(found.hashes[once], digests[len(once):])
         # Of equal pieces in the block only that of the earliest document is sent; it settles the others.
         order = np.lexsort((ids, digests))
-        new = np.append(True, np.diff(digests[order]) != 0)[:len(order)]
-        leader = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+        firsts, lasts = runs(digests[order])
+        leader = np.repeat(order[firsts], lasts - firsts)
         last = sizes[order] - LENGTH
         equal = (sizes[leader] == sizes[order]) & (compare_bytes(block.text, starts[leader], starts[order]) == 0)
         equal &= compare_bytes(block.text, starts[leader] + np.where(equal, last, 0), starts[order] + np.where(equal, last, 0)) == 0
@@ -282,8 +287,7 @@ def pieces_to_compare(blocks: DataFrame, marks: DataFrame, shard_bits: int) -> D
                  np.concatenate([sizes[known], block.ends[whole] - block.starts[whole]]).tobytes(), None, None)]
         shards = (hashes[sent] >> np.uint64(63 - shard_bits) >> np.uint64(1)).astype(np.int64)
         sent, shards = sent[np.argsort(shards, kind="stable")], np.sort(shards)
-        cuts = np.flatnonzero(np.append(True, np.diff(shards) != 0)[:len(shards)])
-        for a, b in zip(cuts, np.append(cuts[1:], len(shards))):
+        for a, b in zip(*runs(shards)):
             part = sent[a:b]
             rows.append((shards[a], block.id, starts[part].tobytes(), sizes[part].tobytes(), ids[part].tobytes(),
                          pa.compress(_join(block.text, starts[part], sizes[part]).tobytes(), "zstd", asbytes=True)))
@@ -323,9 +327,8 @@ def earlier_copies(pieces: DataFrame) -> DataFrame:
         first = np.repeat(np.minimum.reduceat(ids[piece[order]], groups), np.diff(np.append(groups, len(order))))
         copied = np.sort(order[first < ids[piece[order]]])
         # Two strings of one piece overlap, so the first and the last copied one bound a stretch.
-        starts = np.flatnonzero(np.append(True, np.diff(piece[copied]) != 0)[:len(copied)])
-        own = piece[copied[starts]]
-        begin, end = shift[copied[starts]], shift[copied[np.append(starts[1:], len(copied)) - 1][:len(starts)]] + LENGTH
+        firsts, lasts = runs(piece[copied])
+        own, begin, end = piece[copied[firsts]], shift[copied[firsts]], shift[copied[lasts - 1]] + LENGTH
         owner = np.searchsorted(np.cumsum([len(s) for s in numbers("sizes")]), own, side="right")
         cuts = np.searchsorted(owner, np.arange(len(rows) + 1))
         return pa.table({"block": shard["block"],
