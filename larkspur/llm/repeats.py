@@ -94,9 +94,11 @@ class Hashed:
 
     def precedes(self, a: np.ndarray, b: np.ndarray, if_equal: np.ndarray) -> np.ndarray:
         """Whether the string at ``a`` comes before that at ``b``."""
-        same = self.agree(a, b)
-        ends = np.minimum(same, LENGTH - 1)
-        return np.where(same == LENGTH, if_equal, self.text[a + ends] < self.text[b + ends])
+        earlier, differ = if_equal.copy(), np.flatnonzero(self.of(a, LENGTH) != self.of(b, LENGTH))
+        a, b = a[differ], b[differ]
+        same = np.minimum(self.agree(a, b), LENGTH - 1)
+        earlier[differ] = self.text[a + same] < self.text[b + same]
+        return earlier
 
 
 def compare_bytes(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -117,7 +119,7 @@ def sort_suffixes(hashed: Hashed, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     plus the number of strings before it in the other.
     """
     bucket = hashed.of(starts, LENGTH // 2)
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(bucket)
     firsts, ends = runs(bucket[order])
     first, size, width = np.repeat(firsts, ends - firsts), np.repeat(ends - firsts, ends - firsts), 1
     while len(active := np.flatnonzero(size > width)):
@@ -171,6 +173,11 @@ def find_anchors(text: np.ndarray, ends: np.ndarray, takes_part: np.ndarray) ->
     return Anchors(*map(np.concatenate, zip(*found))) if found else Anchors(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)
 
 
+def pack(data: bytes) -> bytes:
+    """``data`` compressed; blocks are shuffled twice, so the effort pays."""
+    return pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
+
+
 def document_blocks(docs: DataFrame) -> DataFrame:
     """``block, ids, sizes, digests, texts``: a few megabytes of ``docs(doc_id, text)``, compressed."""
 
@@ -183,7 +190,7 @@ def document_blocks(docs: DataFrame) -> DataFrame:
                 own = texts[a:b].to_pylist()
                 yield pa.RecordBatch.from_pylist([{
                     "block": (batch.column(0)[0].as_py() << 32) + count, "ids": batch.column(1)[a:b].to_pylist(), "sizes": sizes[a:b],
-                    "digests": [hashlib.md5(t).digest() for t in own], "texts": pa.compress(b"".join(own), "zstd", asbytes=True)}], schema=schema)
+                    "digests": [hashlib.md5(t).digest() for t in own], "texts": pack(b"".join(own))}], schema=schema)
                 count += 1
 
     schema = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
@@ -243,12 +250,12 @@ def later_copies(blocks: DataFrame) -> DataFrame:
     return rows.join(firsts, "digests").where("ids > first").groupBy("block").agg(F.collect_list("place").alias("places"))
 
 
-PIECES = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("starts", pa.binary()), ("sizes", pa.binary()),
-                    ("ids", pa.binary()), ("text", pa.binary())])
+#: ``places`` holds the start, the size and the document's id of each piece of ``text``, compressed.
+PIECES = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("count", pa.int64()), ("places", pa.binary()), ("text", pa.binary())])
 
 
 def pieces_to_compare(blocks: DataFrame, marks: DataFrame, shard_bits: int) -> DataFrame:
-    """The text around shared anchors by ``shard``; without a shard, what is known to have an earlier copy.
+    """The text around shared anchors by ``shard``; without ``text``, places known to have an earlier copy.
 
     ``marks(of, shard, marks, places)`` are the shared anchors and the later
     copies of each block.
@@ -283,18 +290,19 @@ def pieces_to_compare(blocks: DataFrame, marks: DataFrame, shard_bits: int) -> D
         settled = equal & (ids[leader] < ids[order])
         known, sent = order[settled], order[~settled]
         whole = copies[block.ends[copies] - block.starts[copies] >= LENGTH]
-        rows = [(None, block.id, np.concatenate([starts[known], block.starts[whole]]).tobytes(),
-                 np.concatenate([sizes[known], block.ends[whole] - block.starts[whole]]).tobytes(), None, None)]
+        settled = np.stack([np.append(starts[known], block.starts[whole]), np.append(sizes[known], block.ends[whole] - block.starts[whole])])
+        # These need no comparing; shards of their own, below 0, take them through the same shuffle.
+        rows = [(-1 - (block.id + (block.id >> 32)) % (1 << shard_bits), block.id, settled.shape[1], pack(settled.tobytes()), None)]
         shards = (hashes[sent] >> np.uint64(63 - shard_bits) >> np.uint64(1)).astype(np.int64)
         sent, shards = sent[np.argsort(shards, kind="stable")], np.sort(shards)
         for a, b in zip(*runs(shards)):
             part = sent[a:b]
-            rows.append((shards[a], block.id, starts[part].tobytes(), sizes[part].tobytes(), ids[part].tobytes(),
-                         pa.compress(_join(block.text, starts[part], sizes[part]).tobytes(), "zstd", asbytes=True)))
+            rows.append((shards[a], block.id, len(part), pack(np.stack([starts[part], sizes[part], ids[part]]).tobytes()),
+                         pack(_join(block.text, starts[part], sizes[part]).tobytes())))
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECES)], schema=PIECES)
 
     return (blocks.select("block", "ids", "sizes", "texts").groupBy("block").cogroup(marks.groupBy("of"))
-            .applyInArrow(cut, "shard long, block long, starts binary, sizes binary, ids binary, text binary"))
+            .applyInArrow(cut, "shard long, block long, count long, places binary, text binary"))
 
 
 def hash_pieces(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -312,13 +320,22 @@ def _join(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray
 
 
 def earlier_copies(pieces: DataFrame) -> DataFrame:
-    """``block, starts, sizes``: the stretches of each block's text that ``pieces`` show to have an earlier copy."""
+    """``of, starts, sizes``: the stretches of each block's text that ``pieces`` show to have an earlier copy."""
+
+    def read(row: dict, numbers: int) -> np.ndarray:
+        return np.frombuffer(pa.decompress(row["places"], 8 * numbers * row["count"], "zstd"), np.int64).reshape(numbers, -1)
+
+    def written(rows: list[dict], starts: list[np.ndarray], sizes: list[np.ndarray]) -> pa.Table:
+        return pa.table({"of": pa.array([row["block"] for row in rows], pa.int64()),
+                         **{name: pa.array([n.tobytes() for n in own], pa.binary()) for name, own in (("starts", starts), ("sizes", sizes))}})
 
     def compare(shard: pa.Table) -> pa.Table:
         rows = shard.to_pylist()
-        numbers = lambda name: [np.frombuffer(row[name], np.int64) for row in rows]
-        places, sizes, ids = (np.concatenate(numbers(name)) for name in ("starts", "sizes", "ids"))
-        text = np.frombuffer(b"".join(pa.decompress(row["text"], int(own.sum()), "zstd") for row, own in zip(rows, numbers("sizes"))), np.uint8)
+        if rows[0]["shard"] < 0:
+            return written(rows, *zip(*(read(row, 2) for row in rows)))
+        numbers = [read(row, 3) for row in rows]
+        places, sizes, ids = np.concatenate(numbers, axis=1)
+        text = np.frombuffer(b"".join(pa.decompress(row["text"], int(own[1].sum()), "zstd") for row, own in zip(rows, numbers)), np.uint8)
         offsets = np.cumsum(sizes) - sizes
         piece = np.repeat(np.arange(len(sizes)), sizes - LENGTH + 1)
         shift = np.arange(len(piece)) - np.repeat(np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1), sizes - LENGTH + 1)
@@ -329,13 +346,10 @@ def earlier_copies(pieces: DataFrame) -> DataFrame:
         # Two strings of one piece overlap, so the first and the last copied one bound a stretch.
         firsts, lasts = runs(piece[copied])
         own, begin, end = piece[copied[firsts]], shift[copied[firsts]], shift[copied[lasts - 1]] + LENGTH
-        owner = np.searchsorted(np.cumsum([len(s) for s in numbers("sizes")]), own, side="right")
-        cuts = np.searchsorted(owner, np.arange(len(rows) + 1))
-        return pa.table({"block": shard["block"],
-                         "starts": pa.array([(places[own[a:b]] + begin[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                         "sizes": pa.array([(end[a:b] - begin[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+        cuts = np.searchsorted(own, np.cumsum([row["count"] for row in rows]))[:-1]
+        return written(rows, np.split(places[own] + begin, cuts), np.split(end - begin, cuts))
 
-    return pieces.groupBy("shard").applyInArrow(compare, "block long, starts binary, sizes binary")
+    return pieces.groupBy("shard").applyInArrow(compare, "of long, starts binary, sizes binary")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -352,9 +366,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n))).first()[0] or 0
     shard_bits = min(31, (2 * size // (LENGTH - ANCHOR + 2) // ANCHORS_IN_SHARD).bit_length())
     marks = shared_anchors(blocks, shard_bits).unionByName(later_copies(blocks), allowMissingColumns=True)
-    pieces = keep(pieces_to_compare(blocks, marks.withColumnRenamed("block", "of"), shard_bits), f"{folder}/pieces")
-    hits = (earlier_copies(pieces.where("shard is not null")).union(pieces.where("shard is null").select("block", "starts", "sizes"))
-            .withColumnRenamed("block", "of"))
+    hits = earlier_copies(pieces_to_compare(blocks, marks.withColumnRenamed("block", "of"), shard_bits))
 
     def remove(blocks: pa.Table, hits: pa.Table) -> pa.Table:
         if not len(blocks):
