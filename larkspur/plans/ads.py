@@ -134,18 +134,22 @@ def run_ad_clicks_by_province(spark, tables_dir):
     return ad_clicks_by_province(_clicks(spark, tables_dir))
 
 
+def _tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tagged clicks as a table, with passed clicks, warnings and drops written apart."""
+    return write_apart(ad_click_cap_tags(_clicks(spark, tables_dir)), "status", run_dir(spark, "tagged-clicks"))
+
+
 def run_ad_click_cap_tags(spark, tables_dir):
-    """The tagged clicks, with passed clicks, warnings and drops written apart."""
-    tagged = write_apart(ad_click_cap_tags(_clicks(spark, tables_dir)), "status", run_dir(spark, "tagged-clicks"))
+    tagged = _tagged(spark, tables_dir)
     return tagged.select("seq", "user_id", "ad_id", "province", "epoch_s", "day", "click_no", "status")
 
 
 def run_ad_clicks_filtered(spark, tables_dir):
-    return ad_clicks_filtered(ad_click_cap_tags(_clicks(spark, tables_dir)))
+    return ad_clicks_filtered(_tagged(spark, tables_dir))
 
 
 def run_ad_blacklist(spark, tables_dir):
-    return ad_blacklist(ad_click_cap_tags(_clicks(spark, tables_dir)))
+    return ad_blacklist(_tagged(spark, tables_dir))
 
 
 def run_top_ads_per_province_daily(spark, tables_dir):

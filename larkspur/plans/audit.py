@@ -25,15 +25,16 @@ def late_rows(rows: DataFrame, table: str, delay_s: float = 3.0) -> DataFrame:
     """Per UTC day: ``table, day, rows, late_rows, max_lateness_s``."""
     if "epoch_ms" in rows.columns:
         d = one_per_seq(rows.select("seq", "epoch_ms"))
-        seconds, day = F.col("epoch_ms") / 1000.0, utc_day("epoch_ms", 86_400_000)
+        time, unit = "epoch_ms", 1000
     else:
         d = one_per_seq(rows.select("seq", "epoch_s"))
-        seconds, day = F.col("epoch_s").cast("double"), utc_day("epoch_s")
-    d = lateness(d.withColumn("day", day), seconds)
+        time, unit = "epoch_s", 1
+    # Whole numbers are subtracted and only the result divided: 1.1 s stays 1.1 s.
+    d = lateness(d.withColumn("day", utc_day(time, 86_400 * unit)), F.col(time))
     return d.groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("lateness") > delay_s, 1)).alias("late_rows"),
-        F.max("lateness").cast("double").alias("max_lateness_s")) \
+        F.count(F.when(F.col("lateness") > delay_s * unit, 1)).alias("late_rows"),
+        (F.max("lateness") / unit).alias("max_lateness_s")) \
         .select(F.lit(table).alias("table"), "day", "rows", "late_rows", "max_lateness_s")
 
 

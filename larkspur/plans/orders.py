@@ -55,18 +55,16 @@ def order_outcomes(events: DataFrame, within_s: int = FIFTEEN_MINUTES) -> DataFr
                     F.col("next.seq").alias("pay_seq"))
 
 
-def orders_paid(events: DataFrame, within_s: int = FIFTEEN_MINUTES) -> DataFrame:
-    """Creations paid in time: the main output of the matcher."""
-    o = order_outcomes(events, within_s).where(F.col("status") == "paid")
-    return o.select("order_id", "create_seq", "create_ts", "pay_seq", "pay_ts",
-                    F.lit("pay").alias("event_type"), "status")
+def orders_paid(outcomes: DataFrame) -> DataFrame:
+    """Creations paid in time, of the :func:`order_outcomes`: the main output of the matcher."""
+    return outcomes.where(F.col("status") == "paid").select(
+        "order_id", "create_seq", "create_ts", "pay_seq", "pay_ts", F.lit("pay").alias("event_type"), "status")
 
 
-def orders_timed_out(events: DataFrame, within_s: int = FIFTEEN_MINUTES) -> DataFrame:
-    """Creations without a timely payment, late-paid ones included."""
-    o = order_outcomes(events, within_s).where(F.col("status") == "timeout")
-    return o.select("order_id", "create_seq", "create_ts", "pay_ts",
-                    F.lit("create").alias("event_type"), "status")
+def orders_timed_out(outcomes: DataFrame) -> DataFrame:
+    """Creations without a timely payment, late-paid ones included: the side output."""
+    return outcomes.where(F.col("status") == "timeout").select(
+        "order_id", "create_seq", "create_ts", "pay_ts", F.lit("create").alias("event_type"), "status")
 
 
 def orphan_payments(events: DataFrame) -> DataFrame:
@@ -175,8 +173,13 @@ def reconcile_payments(payments: DataFrame, receipts: DataFrame, within_s: int =
                        .otherwise("no_payment").alias("status"))
 
 
+def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outcomes as a table, with paid and timed-out creations written apart."""
+    return write_apart(order_outcomes(_events(spark, tables_dir)), "status", run_dir(spark, "order-outcomes"))
+
+
 def run_orders_paid(spark, tables_dir):
-    return orders_paid(_events(spark, tables_dir))
+    return orders_paid(_outcomes(spark, tables_dir))
 
 
 def run_order_payment_funnel_hourly(spark, tables_dir):
@@ -184,13 +187,11 @@ def run_order_payment_funnel_hourly(spark, tables_dir):
 
 
 def run_orders_timed_out(spark, tables_dir):
-    return orders_timed_out(_events(spark, tables_dir))
+    return orders_timed_out(_outcomes(spark, tables_dir))
 
 
 def run_order_outcomes(spark, tables_dir):
-    """The outcomes, with paid and timed-out creations written apart."""
-    outcomes = order_outcomes(_events(spark, tables_dir)).drop("pay_seq")
-    return write_apart(outcomes, "status", run_dir(spark, "order-outcomes"))
+    return _outcomes(spark, tables_dir).drop("pay_seq")
 
 
 def run_orphan_payments(spark, tables_dir):

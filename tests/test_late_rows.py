@@ -45,6 +45,18 @@ def test_marketing_total(spark, tmp_path):
     assert max(r.cnt for r in seen) == 4 and sum(r.cnt for r in seen) == 40
 
 
+def test_row_of_a_window_that_ends_at_the_greatest_time(spark, tmp_path):
+    # Spark moves the watermark one micro-batch late, so one lies between the greatest time and the late row.
+    times = [5_000, 10_000, 10_000, 9_500, 90_000]
+    rows = [(i, "u", "CLICK", "web", START * 1000 + t) for i, t in enumerate(times)]
+    seen = replay(spark, tmp_path, "app_marketing", rows, "seq long, user_id string, behavior string, channel string, epoch_ms long",
+                  windows.marketing_total_stream, "append")
+    assert {r.window_start[-8:]: r.cnt for r in seen}["00:00:00"] == 2
+    rows = [(i, i, 7, 1, "pv", START + t) for i, t in enumerate([3000, 3600, 3600, 3599, 20_000])]
+    seen = replay(spark, tmp_path / "views", "user_behavior", rows, VIEWS, behavior.hot_items_window_counts, "append")
+    assert {r.window_end.timestamp(): r.cnt for r in seen}[START + 3600] == 2
+
+
 @pytest.mark.parametrize("job", [behavior.run_page_views_stream, behavior.run_running_unique_visitors_stream,
                                  behavior.run_hot_items_stream])
 def test_runs_go_on_where_they_ended(spark, tmp_path, job):
