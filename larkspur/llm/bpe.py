@@ -14,11 +14,12 @@ Special tokens of the vocabulary that stand in a text count as that token.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -78,12 +79,13 @@ class Vocabulary:
             return [self._special[word]]
         return [t.id for t in self._split(word.encode().decode("latin-1").translate(self._characters))]
 
-    def pieces(self) -> list[bytes]:
+    @cache
+    def pieces(self) -> pa.Array:
         """The bytes of every id, in order of id."""
         bytes_of = {c: b for b, c in self._characters.items()}
         names = [self._names.get(i, "") for i in range(max(self._names) + 1)]
-        return [bytes(bytes_of[c] for c in name) if bytes_of.keys() >= set(name) else name.encode()
-                for name in names]
+        return pa.array([bytes(bytes_of[c] for c in name) if bytes_of.keys() >= set(name) else name.encode()
+                         for name in names], pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -106,17 +108,31 @@ def word_table(words: pa.Array, vocabulary: Vocabulary) -> tuple[pa.ListArray, p
     return _lists(np.asarray(ends), pa.array(np.asarray(ids))), coded.indices
 
 
-def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def decoded_bytes(ids: pa.ListArray, vocabulary: Vocabulary) -> Iterator[memoryview]:
+    """The bytes that each list of ids stands for."""
+    joined = vocabulary.pieces().take(ids.flatten())
+    lengths = np.diff(ids.offsets.to_numpy())
+    if ids.null_count:
+        lengths = np.where(ids.is_valid().to_numpy(zero_copy_only=False), lengths, 0)
+    ends = np.frombuffer(joined.buffers()[1], np.int32)[joined.offset:][np.append(0, np.cumsum(lengths))]
+    data = memoryview(joined.buffers()[2] or b"")
+    return (data[a:b] for a, b in zip(ends, ends[1:]))
+
+
+def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", ids: str = "token_ids", restored: str | None = None) -> DataFrame:
     """``docs`` with the array column ``ids`` in place of the column ``text``.
 
     ``vocabulary_file`` is a byte-level BPE vocabulary in the JSON format of
     the tokenizers library.  The ids are those that the library gives for the
     whole text without added special tokens.  A column of ``docs`` that is
-    already called ``ids`` is replaced.
+    already called ``ids`` is replaced.  With ``restored``, a column of that
+    name tells whether the ids decode to the text; they are decoded at once, in
+    the same task.
     """
     source = Path(vocabulary_file).read_text()
     special = [t["content"] for t in json.loads(source).get("added_tokens") or []]
-    kept = [f for f in docs.schema.fields if f.name not in (text, ids)]
+    kept = [f for f in docs.schema.fields if f.name not in (text, ids, restored)]
+    digest = [F.md5(F.coalesce(docs[text], F.lit(""))).alias(restored)] if restored else []
     words = F.regexp_extract_all(F.coalesce(docs[text], F.lit("")), F.lit(word_pattern(special)), F.lit(0))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,14 +144,17 @@ def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", ids: str =
             for a, b in slices(starts, WORDS_AT_ONCE):
                 by_word = table.take(codes[starts[a]:starts[b]])
                 ends = by_word.offsets.to_numpy()[starts[a:b + 1] - starts[a]]
-                yield pa.RecordBatch.from_arrays(
-                    [*[c[a:b] for c in batch.columns[:len(kept)]], _lists(ends, by_word.flatten())],
-                    names=[*batch.schema.names[:len(kept)], ids])
+                encoded = _lists(ends, by_word.flatten())
+                checks = [pa.array([hashlib.md5(t).hexdigest() == d for t, d in zip(decoded_bytes(encoded, _vocabulary(source)), c[a:b].to_pylist())], pa.bool_())
+                          for c in batch.columns[len(kept) + 1:]]
+                yield pa.RecordBatch.from_arrays([*[c[a:b] for c in batch.columns[:len(kept)]], encoded, *checks],
+                                                 names=[*batch.schema.names[:len(kept)], ids, *batch.schema.names[len(kept) + 1:]])
             del batch, column, table, codes
             pa.default_memory_pool().release_unused()
 
-    schema = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType(), False), False)])
-    return (docs.select(*[docs[f.name] for f in kept], words.alias(ids))
+    schema = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType(), False), False),
+                           *([T.StructField(restored, T.BooleanType(), False)] if restored else [])])
+    return (docs.select(*[docs[f.name] for f in kept], words.alias(ids), *digest)
             .mapInArrow(encode_batches, schema))
 
 
@@ -150,16 +169,8 @@ def decode(encoded: DataFrame, vocabulary_file: str, ids: str = "token_ids", tex
     at = [f.name for f in kept].index(ids)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(_vocabulary(source).pieces(), pa.binary())
         for batch in batches:
-            column = batch.column(at)
-            joined = pieces.take(column.flatten())
-            lengths = np.diff(column.offsets.to_numpy())
-            if column.null_count:
-                lengths = np.where(column.is_valid().to_numpy(zero_copy_only=False), lengths, 0)
-            ends = np.frombuffer(joined.buffers()[1], np.int32)[joined.offset:][np.append(0, np.cumsum(lengths))]
-            data = memoryview(joined.buffers()[2] or b"")
-            texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
+            texts = [str(t, "utf-8", "replace") for t in decoded_bytes(batch.column(at), _vocabulary(source))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*batch.schema.names, text])
 

@@ -35,3 +35,16 @@ def test_texts_in_no_known_language_are_dropped(spark, sf0001):
     added = spark.createDataFrame([row(-1 - i, t) for i, t in enumerate(others)], docs.schema)
     kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs.union(added), sf0001).collect()}
     assert kept == {r.doc_id for r in docs.where("text rlike '[A-Za-z]'").collect()}
+
+
+def test_rows_with_one_id_are_documents_of_their_own(spark, tmp_path):
+    # Made-up texts: a near copy, a benchmark quote and a clean text share an id, and one row comes twice.
+    rng = random.Random(12)
+    x, y, z, item = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n)) for n in (60, 60, 60, 20))
+    rows = [(3, x), (5, x + " more"), (5, y), (7, z), (7, z), (5, f"{item} {z[:90]}"), (None, f"{y} end"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = [r.text for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path)).collect()]
+    assert len(kept) == 5 and kept.count(z) == 1 and None in kept and rows[5][1] in kept
+    clean = corpus_pipeline.drop_benchmark_quotes(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, clean)) == sorted(map(str, docs.where("text is null or text != '" + rows[5][1] + "'").collect()))
