@@ -6,7 +6,7 @@ stage before it kept, and returns a DataFrame:
 1. ``language``: learn the languages from the labels and drop documents that
    are in none: without letters, or too far from every language's profile;
 2. ``near copies``: keep one document, that with the smallest id, of every
-   group of near copies;
+   group of near copies (of documents that share an id, any one);
 3. ``benchmark``: drop documents that quote the benchmark;
 4. ``tokens``: encode the texts and check that they decode to themselves.
 
@@ -31,24 +31,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return judged.where((F.col("_language") != language.UNKNOWN) & (F.col("_score") > 0) & (F.col("_score") >= least)).select(docs.columns)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``_row``: the id, or a new one if any id is null or repeated."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("_row", F.col("doc_id"))
+    return keep(docs.withColumn("_row", F.monotonically_increasing_id()), f"{run_dir(spark, 'numbered-rows')}/docs")
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that no other one with a smaller id is a near copy of."""
-    copies = near_duplicates.near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document, that with the smallest id, of every group of near copies."""
+    rows = _numbered(spark, docs)
+    classes = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    copies = classes.where("doc_id != class_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    hits = decontamination.benchmark_hits(docs, read_corpus(spark, tables_dir, "benchmark"))
-    return docs.join(hits.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    hits = decontamination.benchmark_hits(rows.select(F.col("_row").alias("doc_id"), "text"), read_corpus(spark, tables_dir, "benchmark"))
+    return rows.join(hits.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id, lang, source, token_ids, restored``: the ids, and whether they decode to the text."""
     vocabulary_file = tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text", F.xxhash64("text").alias("digest")), vocabulary_file)
-    return bpe.decode(encoded, vocabulary_file).select(
-        "doc_id", "lang", "source", "token_ids", (F.xxhash64("text") == F.col("digest")).alias("restored"))
+    return bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary_file, restored="restored")
 
 
 STAGES = [
