@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.columns import exact_div
-from larkspur.llm.tables import read_corpus
+from larkspur.llm.tables import number_rows, read_corpus
 from larkspur.llm.words import slices
 from larkspur.session import keep, run_dir
 
@@ -221,10 +221,8 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, covered: int
     # A phrase is no more frequent than its words, so the others need no number.
     frequent = keep(words.groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.n").alias("total"))
                     .where(F.col("total") >= least).withColumn("row", F.monotonically_increasing_id()), f"{folder}/words")
-    task, row = F.shiftright("row", 33), F.col("row").bitwiseAND((1 << 33) - 1)
-    tasks, rows, n = frequent.agg(F.max(task), F.max(row), F.sum("total")).first()
-    frequent = frequent.select("lang", "word", "total", (row * F.lit((tasks or 0) + 1) + task + 1).alias("id"))
-    at = layout(((rows or 0) + 1) * ((tasks or 0) + 1), n or 0)
+    frequent = number_rows(frequent)
+    at = layout(*(x or 0 for x in frequent.agg(F.max("id"), F.sum("total")).first()))
     numbers = words.select("of", "lang", "place", F.col("w.words").alias("word")).join(frequent, ["lang", "word"]).select("of", "place", "id")
     found = keep(count_sequences(blocks, numbers, at, least), f"{folder}/found")
 

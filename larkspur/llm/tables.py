@@ -24,3 +24,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that
     the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def number_rows(table: DataFrame, first: int = 1) -> DataFrame:
+    """``table``, written with ``row`` from ``monotonically_increasing_id``, with a small ``id`` for each row instead.
+
+    Ids begin at ``first`` and hardly exceed the number of rows where tasks wrote about as many rows each.
+    """
+    task, row = F.shiftright("row", 33), F.col("row").bitwiseAND((1 << 33) - 1)
+    tasks = table.agg(F.max(task)).first()[0] or 0
+    return table.withColumn("id", row * F.lit(tasks + 1) + task + first).drop("row")
