@@ -54,13 +54,18 @@ def compress(ids: np.ndarray, ends: np.ndarray, least: int = 32, most: int = 409
     last[ends[ends > 0] - 1] = True
     terminals = int(ids.max(initial=-1)) + 1
     rules, lengths = np.zeros((0, 2), np.int64), np.ones(terminals, np.int64)
+    oldest, frequent_before = 0, np.zeros(1 << 20, bool)
     while True:
         pairs = (symbols[:-1] << 32) | symbols[1:]
         pairs[last[:-1]] = -1
-        ordered = np.sort(pairs)
+        # A pair of older symbols can only become rarer, so of those only the frequent ones are counted again.
+        new = symbols >= oldest
+        ordered = np.sort(pairs[new[:-1] | new[1:] | frequent_before[_slot(pairs)]] if oldest else pairs)
         starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, int)
         counts, distinct = np.diff(np.append(starts, len(ordered))), ordered[starts]
         counts[distinct < 0] = 0
+        oldest, frequent_before = terminals + len(rules), np.zeros(1 << 20, bool)
+        frequent_before[_slot(distinct[counts >= least])] = True
         frequent = np.argsort(-counts, kind="stable")[:most]
         chosen = np.sort(distinct[frequent[counts[frequent] >= least]])
         if not len(chosen):
@@ -105,10 +110,11 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
     Each document's ids are followed by ``end_id``; a null text is empty.
     Files hold about ``characters`` of text and blocks about
     ``block_tokens`` ids (a longer document has a block of its own).  Rows
-    that repeat an id are all written; a null id comes first.
+    that repeat an id are all written, in order of their texts; a null id
+    comes first.
     """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    ordered = docs.select("doc_id", "text").repartitionByRange(size // characters + 1, "doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select("doc_id", "text").repartitionByRange(size // characters + 1, "doc_id").sortWithinPartitions("doc_id", "text")
     encoded = encode(ordered.withColumn("part", F.spark_partition_id()), vocabulary_file)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,11 +167,11 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                                                  names=["part", "doc_id", "local", "n_tokens", "ids_crc32"])
 
     docs = blocks.mapInArrow(digests, "part int, doc_id long, local long, n_tokens long, ids_crc32 long")
-    # One row a file, so a single ordered window is enough to place the parts.
+    # One row a file, so a single ordered window is enough to place the parts, and Spark sees how small they are.
     sizes = blocks.groupBy("part").agg(F.sum(F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda n, x: n + x)).alias("size"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("first"))
-    return docs.join(F.broadcast(starts), "part").select(
+    return docs.join(starts, "part").select(
         "doc_id", (F.col("first") + F.col("local")).alias("start"), "n_tokens", "ids_crc32")
 
 

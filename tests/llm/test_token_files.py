@@ -27,6 +27,25 @@ def test_no_frequent_pair_is_left():
     assert (token_files.expand(grammar, 0, len(ids)) == ids).all()
 
 
+def test_pairs_left_over_by_a_round_are_replaced_later():
+    ids = np.random.default_rng(7).integers(0, 30, 60_000).astype(np.int32)
+    grammar = token_files.compress(ids, np.array([len(ids)]), most=50)
+    pairs = np.unique(np.stack([grammar.symbols[:-1], grammar.symbols[1:]]), axis=1, return_counts=True)[1]
+    # Places that overlap, as in three equal symbols, count once each.
+    assert pairs.max() < 2 * 32 and (token_files.expand(grammar, 0, len(ids)) == ids).all()
+
+
+def test_rows_with_one_id_and_without(spark, tmp_path):
+    # Made-up rows: repeated, null and equal ids.
+    rows = [(5, "b c"), (None, "x"), (5, "a"), (5, "a"), (1, None), (None, None)]
+    path = str(tmp_path / "tokens")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), path, tokenizer_file("byte_bpe_50k.json"), 2)
+    got = sorted(map(tuple, token_files.token_index(spark, path).collect()), key=lambda r: r[1])
+    texts = [None, "x", None, "a", "a", "b c"]
+    assert [r[0] for r in got] == [None, None, 1, 5, 5, 5]
+    assert [r[1:] for r in got] == [r[1:] for r in expected(list(enumerate(texts)), 2)]
+
+
 def expected(rows, end_id):
     library, start = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), 0
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
