@@ -92,8 +92,7 @@ def layout(largest_id: int, words: int) -> Layout:
     half = (3 * id_bits + 1) // 2
     shard_bits = min(half, (2 * words // ENTRIES_AT_ONCE).bit_length())
     slots = max(0, (TEXT_AT_ONCE // 4).bit_length() - 1 - shard_bits)
-    stored = -(-max(0, half - shard_bits - slots) // 8) * 8
-    return Layout(id_bits, shard_bits, max(0, half - shard_bits - stored))
+    return Layout(id_bits, shard_bits, min(slots, half - shard_bits))
 
 
 def _mix(x: np.ndarray, turn: int, bits: int) -> np.ndarray:
@@ -131,13 +130,26 @@ def add_up(high: np.ndarray, low: np.ndarray, n: np.ndarray, half: int) -> tuple
 
 
 def _pack(numbers: np.ndarray, bits: int) -> bytes:
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-bits // 8)].tobytes()
+    """The lower ``bits`` of each number, without gaps."""
+    return np.packbits(np.unpackbits(numbers.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)[:, 64 - bits:]).tobytes()
 
 
 def _unpack(data: bytes, bits: int, count: int) -> np.ndarray:
-    wide = np.zeros((count, 8), np.uint8)
-    wide[:, :-(-bits // 8)] = np.frombuffer(data, np.uint8).reshape(count, -(-bits // 8))
-    return wide.view("<u8").ravel()
+    wide = np.zeros((count, 64), np.uint8)
+    wide[:, 64 - bits:] = np.unpackbits(np.frombuffer(data, np.uint8), count=bits * count).reshape(count, bits)
+    return np.packbits(wide, axis=1).view(">u8").ravel().astype(np.uint64)
+
+
+def pack_slots(slots: np.ndarray, count: int) -> bytes:
+    """The ascending ``slots`` of the entries, of ``count``: a set bit for each entry, and a clear one after each slot."""
+    bits = np.ones(len(slots) + count, np.uint8)
+    bits[np.cumsum(np.bincount(slots, minlength=count)) + np.arange(count)] = 0
+    return np.packbits(bits).tobytes()
+
+
+def unpack_slots(data: bytes, count: int, entries: int) -> np.ndarray:
+    bits = np.unpackbits(np.frombuffer(data, np.uint8), count=count + entries)
+    return np.cumsum(bits == 0)[bits == 1].astype(np.uint64)
 
 
 FILTERS = pa.schema([("shard", pa.int64()), ("slots", pa.binary()), ("rest", pa.binary()), ("low", pa.binary()), ("n", pa.binary())])
@@ -154,7 +166,7 @@ def make_filters(ids: np.ndarray, at: Layout) -> pa.Table:
     slots = (high >> np.uint64(at.rest_bits)).astype(np.int64) & ((1 << at.slot_bits) - 1)
     rest = high & np.uint64((1 << at.rest_bits) - 1)
     starts = np.flatnonzero(np.append(True, np.diff(shards) != 0)[:len(shards)])
-    rows = [(shards[a], np.bincount(slots[a:b], minlength=1 << at.slot_bits).astype(np.int32).tobytes(),
+    rows = [(shards[a], pack_slots(slots[a:b], 1 << at.slot_bits),
              _pack(rest[a:b], at.rest_bits), _pack(low[a:b], at.half), n[a:b].astype(np.int32).tobytes())
             for a, b in zip(starts, np.append(starts[1:], len(shards)))]
     return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * len(FILTERS), FILTERS)], schema=FILTERS)
@@ -163,7 +175,7 @@ def make_filters(ids: np.ndarray, at: Layout) -> pa.Table:
 def read_filter(row: dict, at: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The entries of one filter and their counts."""
     n = np.frombuffer(row["n"], np.int32)
-    slots = np.repeat(np.arange(1 << at.slot_bits, dtype=np.uint64), np.frombuffer(row["slots"], np.int32))
+    slots = unpack_slots(row["slots"], 1 << at.slot_bits, len(n))
     upper = (np.uint64(row["shard"]) << np.uint64(at.slot_bits)) | slots
     return (upper << np.uint64(at.rest_bits)) | _unpack(row["rest"], at.rest_bits, len(n)), _unpack(row["low"], at.half, len(n)), n
 

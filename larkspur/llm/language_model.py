@@ -103,7 +103,7 @@ class Block:
         self.sizes, self.train = np.array(row["sizes"]), np.array(row["train"], bool)
         self.codes = _unpack(row["codes"], self.sizes.sum(), np.int32)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.words = len(row["words"])
+        self.n = np.array(row["n"])
         self.numbers = {name: self.by_word(numbers, name) for name in numbers.column_names if name not in ("of", "place")}
         ids = self.numbers["id"][self.codes].astype(np.uint64)
         before = np.append(np.uint64(0), ids[:-1])
@@ -119,7 +119,8 @@ class Block:
 
     def by_word(self, numbers: pa.Table, name: str) -> np.ndarray:
         column = numbers[name].to_numpy()
-        result = np.zeros(self.words, column.dtype)
+        # A word that is not among the numbers occurs in this block only.
+        result = self.n.copy() if name == "total" else np.zeros(len(self.n), column.dtype)
         result[numbers["place"].to_numpy()] = column
         return result
 
@@ -154,7 +155,7 @@ def sum_pairs(blocks: DataFrame, numbers: DataFrame, least: int, shard_bits: int
                         names=["of", "shard", "sums", "before", "arcs"])
 
     sent = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("count", pa.int64()), ("pairs", pa.binary()), ("n", pa.binary())])
-    return (blocks.select("block", "train", "sizes", "codes", "words").groupBy("block").cogroup(numbers.select("of", "place", "id").groupBy("of"))
+    return (blocks.select("block", "train", "sizes", "codes", "n").groupBy("block").cogroup(numbers.select("of", "place", "id").groupBy("of"))
             .applyInArrow(send, "shard long, block long, count long, pairs binary, n binary").groupBy("shard")
             .applyInArrow(add_up, "of long, shard long, sums binary, before array<long>, arcs array<double>"))
 
@@ -174,12 +175,13 @@ def score_texts(docs: DataFrame, train: str, least: int = 2) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     blocks = keep(coded_blocks(docs.select("doc_id", "text", F.coalesce(F.col(train), F.lit(False)).alias("train"))), f"{folder}/blocks")
     words = blocks.select(F.col("block").alias("of"), F.posexplode(F.arrays_zip("words", "n")).alias("place", "w")).select("of", "place", "w.words", "w.n")
-    counts = keep(words.groupBy("words").agg(F.sum("n").alias("total")).where("total > 0")
+    counts = keep(words.groupBy("words").agg(F.sum("n").alias("total"), F.count("*").alias("blocks")).where("total > 0")
                   .withColumn("row", F.monotonically_increasing_id()), f"{folder}/words")
     total, distinct = (int(x or 0) for x in counts.agg(F.sum("total"), F.count("*")).first())
-    # A pair is no more frequent than its words.
+    # A pair is no more frequent than its words.  A rare word of a single block is known there already.
     ids = F.when(F.col("total") >= least, F.col("id")).otherwise(0)
-    numbers = keep(words.join(number_rows(counts, START + 1), "words").select("of", "place", ids.alias("id"), "total"), f"{folder}/numbers")
+    useful = number_rows(counts, START + 1).where((F.col("total") >= least) | (F.col("blocks") > 1))
+    numbers = keep(words.join(useful, "words").select("of", "place", ids.alias("id"), "total"), f"{folder}/numbers")
     shard_bits = max(1, (total // PAIRS_IN_SHARD).bit_length())
     sums = keep(sum_pairs(blocks, numbers, least, shard_bits), f"{folder}/sums")
     arcs = keep(sums.where("of is null").select(F.inline(F.arrays_zip("before", "arcs"))).groupBy(F.col("before").alias("id"))
@@ -215,7 +217,7 @@ def score_texts(docs: DataFrame, train: str, least: int = 2) -> DataFrame:
 
     result = pa.schema([("doc_id", pa.string() if kind == "string" else pa.int64()), ("train", pa.bool_()), ("n_tokens", pa.int64()),
                         ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    return (blocks.select("block", "ids", "train", "sizes", "codes", "words").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(
+    return (blocks.select("block", "ids", "train", "sizes", "codes", "n").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(
         score, f"doc_id {'string' if kind == 'string' else 'long'}, train boolean, n_tokens long, n_known long, "
                "train_tokens long, base_score double, score double"))
 
