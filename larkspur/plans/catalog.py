@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from larkspur.plans import (access, accounts, ads, audience, audit, behavior, feeds, logins, marketing, orders,
-                            report)
+                            recommend, report)
 
 JOBS = {
     "hot_items": behavior.run_hot_items,
@@ -66,6 +66,7 @@ JOBS = {
     "merge_behavior_events": behavior.run_merge_behavior_events,
     "visitor_retention_daily": audience.run_visitor_retention_daily,
     "items_bought_together": audience.run_items_bought_together,
+    "recommend_items": recommend.run_recommend_items,
     "account_takeover_alerts": accounts.run_account_takeover_alerts,
     "linked_account_groups": accounts.run_linked_account_groups,
     "attribute_purchases_to_clicks": marketing.run_attribute_purchases_to_clicks,
