@@ -41,6 +41,21 @@ def test_hits_match_all_windows(spark):
     assert {r.first_word for r in rows if r.doc_id == len(docs) - 1} == {20000}
 
 
+def test_short_items_with_replaced_words(spark):
+    # Made-up items of 6 to 10 words; each text replaces as many words of one as the similarity allows.
+    items = [(n, " ".join(f"w{n}x{k}" for k in range(n))) for n in range(6, 11)]
+    docs = []
+    for n, text in items:
+        for a in range(n):
+            for b in range(n) if n == 10 else [a]:
+                docs.append((n, " ".join("other" if k in (a, b) else w for k, w in enumerate(text.split()))))
+    texts = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(docs)], "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    for largest in (1_000_000, 0):
+        hits = decontamination.benchmark_hits(texts, bench, largest_broadcast=largest).collect()
+        assert sorted((r.doc_id, r.item_id) for r in hits) == [(i, n) for i, (n, _) in enumerate(docs)]
+
+
 def test_empty_tables(spark):
     docs, bench = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert decontamination.benchmark_hits(docs, bench).collect() == []
