@@ -10,13 +10,16 @@ What a burst would hold if it began at a given failure depends on the next
 ``within`` seconds only, so running sums over overlapping time slices tell it
 for every failure, after one shuffle.  Which failures do begin a burst is plain
 where a streak of failures begins.  Later ones in a streak depend on the burst
-before them: the bursts that could be reported, at most one per key and second,
-are sorted by key and walked with the last beginning as the only state.
+before them, of which only the deadline matters, and a slice can meet no more
+than a few: each slice works out which deadline it leaves for every one that it
+could enter with.  One small row per key and slice is then chained in order of
+time, and the slices report their bursts side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -51,18 +54,36 @@ def failure_bursts(events: DataFrame, key: str, is_failure: Column, within_s: in
     possible = rows.where(F.col("_whole") & F.col("_fail") & (F.col("_others") == 0)
                           & (F.col("fails") >= min(min_fails, 2))
                           & (~goes_on | (F.col("_prev.epoch_s") < F.col("epoch_s"))))
-    possible = possible.select(key, F.col("seq").alias("first_seq"), F.col("epoch_s").alias("first_time"), "fails",
-                               goes_on.alias("_goes_on"))
-
-    def begun(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key, deadline = None, 0
-        for batch in batches:
-            begins = []
-            for k, time, streak in zip(batch[key], batch["first_time"], batch["_goes_on"]):
-                begins.append(not streak or k != last_key or time > deadline)
-                if begins[-1]:
-                    last_key, deadline = k, time + within_s
-            yield batch[begins]
-
-    return (possible.repartition(key).sortWithinPartitions(key, "first_time")
-            .mapInPandas(begun, possible.schema).where(F.col("fails") >= min_fails).drop("_goes_on"))
+    slices = possible.groupBy(key, "_bucket").agg(F.array_sort(F.collect_list(F.struct(
+        F.col("epoch_s").alias("first_time"), F.col("seq").alias("first_seq"), "fails",
+        goes_on.alias("goes_on")))).alias("_possible")).withColumn("_start", F.col("_bucket") * bucket + within_s)
+
+    def begins(one: Column, deadline: Column) -> Column:
+        return ~one["goes_on"] | (one["first_time"] > deadline)
+
+    # The deadline of an earlier slice has passed when this one starts (-1), or lies less than within_s ahead.
+    leaving = F.transform(F.sequence(F.lit(-1), F.lit(within_s - 1)), lambda ahead: F.aggregate(
+        "_possible", F.col("_start") + ahead, lambda deadline, one: F.when(
+            begins(one, deadline), one["first_time"] + within_s).otherwise(deadline)))
+    entering = (slices.select(key, "_bucket", "_start", leaving.alias("_leaving"))
+                .repartition(key).sortWithinPartitions(key, "_bucket")
+                .mapInPandas(partial(chain, key), possible.select(key, "_bucket", F.lit(0).cast("long").alias("_deadline")).schema))
+
+    begun = F.aggregate(
+        "_possible", F.struct(F.col("_deadline").alias("deadline"), F.filter("_possible", lambda one: F.lit(False)).alias("bursts")),
+        lambda state, one: F.when(begins(one, state["deadline"]), F.struct(
+            (one["first_time"] + within_s).alias("deadline"), F.concat(state["bursts"], F.array(one)).alias("bursts"))).otherwise(state))
+    return (slices.join(entering, [key, "_bucket"]).select(key, F.inline(begun["bursts"]))
+            .where(F.col("fails") >= min_fails).select(key, "first_seq", "first_time", "fails"))
+
+
+def chain(key: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The deadline with which each slice of a key is entered; slices come by key, in order of time."""
+    last_key, deadline = None, 0
+    for batch in batches:
+        entered = []
+        for k, start, leaving in zip(batch[key], batch["_start"], batch["_leaving"]):
+            ahead = max(deadline - start, -1) if k == last_key else -1
+            entered.append(start + ahead)
+            last_key, deadline = k, leaving[ahead + 1]
+        yield batch[[key, "_bucket"]].assign(_deadline=entered)
