@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from larkspur.functions.columns import floor_div
 from larkspur.session import keep, run_dir
@@ -61,9 +62,15 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("key_block")
 
 
-def write_console(df: DataFrame, label: str | None = None, rows: int = 20) -> None:
-    """Print a result, optionally labelled (a small preview, not a sink for
-    large data)."""
+def write_console(df: DataFrame, label: str | None = None, rows: int = 20) -> StreamingQuery | None:
+    """Print up to ``rows`` rows of a result, optionally labelled: a preview, not a sink for large data.
+
+    A stream prints each of its batches; the started query is returned.
+    """
+    if df.isStreaming:
+        return (df.writeStream.option("checkpointLocation", run_dir(df.sparkSession, "console"))
+                .foreachBatch(lambda batch, _: write_console(batch, label, rows)).start())
     if label is not None:
         df = df.select(F.lit(label).alias("label"), *df.columns)
     df.show(rows, truncate=False)
+    return None

@@ -1,7 +1,7 @@
 """Merging into a persistent table, and loading text logs in several runs."""
 
 from larkspur.plans import rawlogs
-from larkspur.sources.sinks import merge_new_rows, read_merged
+from larkspur.sources.sinks import merge_new_rows, read_merged, write_console
 
 
 def test_merge_adds_only_new_rows_in_separate_calls(spark, tmp_path):
@@ -26,3 +26,13 @@ def test_second_load_takes_new_files_only(spark, tmp_path):
         rawlogs.load_raw_logs(spark, str(tmp_path / "logs"), str(tmp_path / "tables"))
     got = {(r.log, str(r.day)): r.lines for r in rawlogs.loaded_lines_daily(spark, str(tmp_path / "tables")).collect()}
     assert got == {("login", "None"): 2, ("login", "1970-01-02"): 2, ("login", "1970-01-03"): 1}
+
+
+def test_console_prints_tables_and_streams(spark, tmp_path, capsys):
+    spark.range(3).write.parquet(str(tmp_path / "numbers"))
+    write_console(spark.range(2), "batch")
+    query = write_console(spark.readStream.schema("id long").parquet(str(tmp_path / "numbers")), "stream")
+    query.processAllAvailable()
+    query.stop()
+    printed = capsys.readouterr().out
+    assert printed.count("|batch|") == 2 and printed.count("|stream|") == 3
