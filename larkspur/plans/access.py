@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.columns import hour_end, utc_text
 from larkspur.operators.ranking import leaderboard_report, top_n
+from larkspur.operators.sequences import adjacent_pairs
 from larkspur.operators.windows import sliding_sums
 from larkspur.session import use_utc
 from larkspur.sources.lines import ingest_access_log
@@ -91,6 +92,22 @@ def url_unique_visitors(requests: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("visitors"))
 
 
+def page_flow(requests: DataFrame, within_s: int = 1800) -> DataFrame:
+    """Where visitors go next: ``from_url, to_url, steps, share``.
+
+    A step is a request for a page whose very next one by the same address asks
+    for another page at most ``within_s`` seconds later.  Reloads are no steps.
+    """
+    pages = drop_static_assets(requests).select("seq", "ip", "url", F.unix_seconds("ts").alias("epoch_s"))
+    always = F.lit(True)
+    steps = (adjacent_pairs(pages, "ip", always, always, within_s + 1, ["url"], bucket=4 * within_s)
+             .select(F.col("url").alias("from_url"), F.col("next.url").alias("to_url")).where("from_url != to_url")
+             .groupBy("from_url", "to_url").agg(F.count("*").alias("steps")))
+    leaving = steps.groupBy("from_url").agg(F.sum("steps").alias("all_steps"))
+    return steps.join(leaving, "from_url").select(
+        "from_url", "to_url", "steps", (F.col("steps") / F.col("all_steps")).alias("share"))
+
+
 def run_hot_urls(spark, tables_dir):
     return hot_urls(_requests(spark, tables_dir))
 
@@ -113,3 +130,7 @@ def run_url_views_hourly(spark, tables_dir):
 
 def run_url_unique_visitors(spark, tables_dir):
     return url_unique_visitors(_requests(spark, tables_dir))
+
+
+def run_page_flow(spark, tables_dir):
+    return page_flow(_requests(spark, tables_dir))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from larkspur.plans import (access, accounts, ads, audience, audit, behavior, feeds, logins, marketing, orders,
-                            recommend, report)
+from larkspur.plans import (access, accounts, ads, audience, audit, behavior, buyers, click_velocity, feed_volume,
+                            feeds, logins, marketing, orders, recommend, removal_effects, repair, report)
 
 JOBS = {
     "hot_items": behavior.run_hot_items,
@@ -71,4 +71,10 @@ JOBS = {
     "linked_account_groups": accounts.run_linked_account_groups,
     "attribute_purchases_to_clicks": marketing.run_attribute_purchases_to_clicks,
     "nightly_shop_report": report.run_nightly_shop_report,
+    "repair_behavior_events": repair.run_repair_behavior_events,
+    "predict_next_day_buyers": buyers.run_predict_next_day_buyers,
+    "channel_removal_effects": removal_effects.run_channel_removal_effects,
+    "page_flow": access.run_page_flow,
+    "ad_click_velocity": click_velocity.run_ad_click_velocity,
+    "feed_volume_alerts": feed_volume.run_feed_volume_alerts,
 }

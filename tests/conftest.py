@@ -43,6 +43,11 @@ def sf0001():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")
