@@ -13,7 +13,6 @@ than the cap, to which a new click is appended without rewriting the others.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,22 +24,10 @@ from larkspur.operators.cap import PASS, WARN
 from larkspur.plans.ads import THRESHOLD
 from larkspur.session import run_dir, use_utc
 from larkspur.sources.tables import read_table_stream
-from larkspur.streaming.sinks import run_until_done, start
+from larkspur.streaming.sinks import run_until_done, start, state_on_disk
 from larkspur.streaming.windows import keep_province_windows, province_panes_stream
 
 PASSED = "user_id long, ad_id long, day date, seq long, province string, epoch_s long, status string"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB, which lists and timers need."""
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
 
 
 class DailyCap(StatefulProcessor):

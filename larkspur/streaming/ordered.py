@@ -2,117 +2,112 @@
 
 Pattern jobs (adjacent failures, failure bursts, order timeouts, the daily
 click cap) need each key's events in ``(time, seq)`` order.  On a stream
-rows arrive with some disorder, so each key's new rows are held in state
-until the watermark passes them: a row whose time is below the watermark is
-late and dropped, and every buffered row below it can no longer be preceded
-by a new one.  Those rows are released in order to a *step* function that
-carries a small per-key value (the last failure, the open burst, the open
-creations, the click count) and returns output rows.
-
-A carried value may also have a deadline -- a time after which it must act
-even without a new event (close a burst, time out an order).  The group's
-event-time timeout is set to the earliest of the buffered rows and the
-deadline, so Spark calls the key again once the watermark passes it, also
-in micro-batches without new rows.  A key whose buffer is empty and whose
-carried value is gone drops its state.
+rows arrive with some disorder, so a key's new rows are appended to a list in
+its state, and a timer wakes the key once the watermark has passed them.  By
+then no earlier row can still arrive, because Spark drops rows at or behind the
+watermark.  The rows are handed in order to a *step* function that carries a few
+typed values per key (the last failure, the open burst, the open creations, the
+click count) and returns output rows.
+
+What is carried may also have a deadline -- a time after which it must act
+even without a new event (close a burst, time out an order).  It is a timer
+too, so it fires in micro-batches without new rows as well.
 
 State per key is bounded by the rows of one watermark delay plus the
-carried value.  All of one key's new rows of a micro-batch go to one Python
-call, so the micro-batch size (``maxFilesPerTrigger`` or
-``maxOffsetsPerTrigger`` on the source) bounds what one hot key costs.
+carried values; new rows rewrite neither.  The micro-batch size
+(``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger`` on the source) bounds what
+one hot key costs.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-STATE_SCHEMA = "buffer string, carry string"
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class OrderedJob:
     """What a pattern job does with one key's ordered events.
 
-    ``step(carry, event)`` gets the carried value (``None`` at first) and an
-    event dict with ``time``, ``seq`` and the job's ``fields``; it returns
-    the new carried value and a list of output tuples (without the key).
-    ``deadline(carry)`` gives a time in epoch milliseconds after which
-    ``on_deadline(carry)`` must run, or ``None``; ``on_deadline`` returns
-    the new carried value and output tuples too.
+    ``step(carried, event)`` gets the carried values, a list of tuples of the
+    schema ``carried`` (empty at first), and an event dict with ``time``, ``seq``
+    and the job's ``fields``; it returns the new carried list and a list of
+    output tuples (without the key).  ``deadline(carried)`` gives the last second
+    in which an event can still matter to a carried list that is not empty; after
+    it ``on_deadline(carried)`` runs, which returns the same two lists.
     """
 
     fields: tuple[str, ...]
+    carried: str
     step: Callable
     output_schema: str
-    deadline: Callable = lambda carry: None
-    on_deadline: Callable = lambda carry: (carry, [])
-
-
-def _expire(job: OrderedJob, carry, now_ms: int) -> tuple:
-    """Run the deadlines that lie before ``now_ms``: each event meets the state
-    that it would meet however the input is cut into micro-batches."""
-    out = []
-    while carry is not None and (due := job.deadline(carry)) is not None and due < now_ms:
-        carry, rows = job.on_deadline(carry)
-        out.extend(rows)
-    return carry, out
-
-
-def _walker(job: OrderedJob, key_names: list[str]):
-    out_cols = [c.split()[0] for c in job.output_schema.split(",")]
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            buf_json, carry_json = state.get
-            buffer, carry = json.loads(buf_json), json.loads(carry_json)
-        else:
-            buffer, carry = [], None
-        wm = state.getCurrentWatermarkMs()
-        last = carry.get("_last") if isinstance(carry, dict) else None
-        seen = {row["seq"] for row in buffer}
-        for pdf in pdfs:
-            for row in pdf[["time", "seq", *job.fields]].to_dict("records"):
-                t, s = int(row["time"]), int(row["seq"])
-                if t * 1000 < wm or s in seen or (last is not None and (t, s) <= tuple(last)):
-                    continue
-                seen.add(s)
-                buffer.append({**row, "time": t, "seq": s})
-        buffer.sort(key=lambda r: (r["time"], r["seq"]))
-        ready = [r for r in buffer if r["time"] * 1000 < wm]
-        buffer = [r for r in buffer if r["time"] * 1000 >= wm]
-        user = carry.get("_user") if isinstance(carry, dict) else None
-        out = []
-        for ev in ready:
-            user, rows = _expire(job, user, ev["time"] * 1000)
-            out.extend(rows)
-            user, rows = job.step(user, ev)
-            out.extend(rows)
-            last = (ev["time"], ev["seq"])
-        user, rows = _expire(job, user, wm)
-        out.extend(rows)
-        due = job.deadline(user) if user is not None else None
-        times = [r["time"] * 1000 for r in buffer] + ([due] if due is not None else [])
-        if last is not None and last[0] * 1000 >= wm:
-            # Keep the last released event until the watermark passes it, so
-            # a re-delivered copy that is not yet late is still recognised.
-            times.append(last[0] * 1000)
-        if not times:
-            state.remove()
-        else:
-            state.update((json.dumps(buffer), json.dumps({"_user": user, "_last": last})))
-            state.setTimeoutTimestamp(max(min(times), wm))
+    deadline: Callable
+    on_deadline: Callable = lambda carried: ([], [])
+
+
+class OrderedWalk(StatefulProcessor):
+    """Runs an :class:`OrderedJob` over the events of each key."""
+
+    def __init__(self, job: OrderedJob, event_schema: StructType, columns: list[str]) -> None:
+        self.job, self.event_schema, self.columns = job, event_schema, columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", self.event_schema)
+        self.carried = handle.getListState("carried", self.job.carried)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        first = None
+        for part in rows:
+            part = part[self.event_schema.names]
+            self.waiting.appendList(list(part.astype(object).where(part.notna(), None).itertuples(index=False, name=None)))
+            first = int(part["time"].min()) if first is None else min(first, int(part["time"].min()))
+        if first is not None:
+            self.handle.registerTimer(first * 1000)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        passed = timerValues.getCurrentWatermarkInMs() // 1000
+        ready, rest = [], []
+        for row in self.waiting.get() if self.waiting.exists() else ():
+            (ready if row[0] <= passed else rest).append(tuple(row))
+        before = [tuple(row) for row in self.carried.get()] if self.carried.exists() else []
+        carried, out, last = before, [], None
+        for event in sorted(ready, key=lambda row: row[:2]):
+            if event[:2] == last:
+                continue
+            last = event[:2]
+            carried = self._expire(carried, event[0], out)
+            carried, new = self.job.step(carried, dict(zip(self.event_schema.names, event)))
+            out += new
+        carried = self._expire(carried, passed + 1, out)
+
+        if ready:
+            self.waiting.put(rest) if rest else self.waiting.clear()
+        if carried != before:
+            self.carried.put(carried) if carried else self.carried.clear()
+        times = [row[0] for row in rest] + ([self.job.deadline(carried)] if carried else [])
+        if times:
+            self.handle.registerTimer(min(times) * 1000)
         if out:
-            frame = pd.DataFrame([(*key, *r) for r in out], columns=[*key_names, *out_cols])
-            yield frame
+            yield pd.DataFrame([(*key, *row) for row in out], columns=self.columns, dtype=object)
+
+    def _expire(self, carried: list, now: int, out: list) -> list:
+        """Run the deadlines before ``now``: each event meets the state that it
+        would meet however the input is cut into micro-batches."""
+        while carried and self.job.deadline(carried) < now:
+            carried, new = self.job.on_deadline(carried)
+            out += new
+        return carried
 
-    return fn
+    def close(self) -> None:
+        pass
 
 
 def walk_ordered(events: DataFrame, keys, job: OrderedJob, delay: str = "1 second",
@@ -121,15 +116,14 @@ def walk_ordered(events: DataFrame, keys, job: OrderedJob, delay: str = "1 secon
     order; returns the keys followed by the job's output columns.
 
     ``time_col`` holds epoch seconds; the watermark is set ``delay`` behind
-    the greatest event time.
+    the greatest event time.  Copies of an event count once.  Start the stream
+    within :func:`larkspur.streaming.sinks.state_on_disk`.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    rows = (events.select(*keys, F.col(time_col).alias("time"), F.col(seq_col).alias("seq"),
-                          *job.fields)
-            .withColumn("_ts", F.timestamp_seconds("time"))
-            .withWatermark("_ts", delay))
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                           for f in events.select(*keys).schema.fields)
-    return rows.groupBy(*keys).applyInPandasWithState(
-        _walker(job, keys), f"{key_schema}, {job.output_schema}", STATE_SCHEMA,
-        "append", GroupStateTimeout.EventTimeTimeout)
+    rows = events.select(*keys, F.col(time_col).alias("time"), F.col(seq_col).alias("seq"), *job.fields)
+    event_schema = rows.select("time", "seq", *job.fields).schema
+    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keys).schema.fields)
+    columns = keys + [c.split()[0] for c in job.output_schema.split(",")]
+    return (rows.withColumn("_ts", F.timestamp_seconds("time")).withWatermark("_ts", delay)
+            .groupBy(*keys).transformWithStateInPandas(
+                OrderedWalk(job, event_schema, columns), f"{key_schema}, {job.output_schema}", "append", "EventTime"))

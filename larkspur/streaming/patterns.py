@@ -20,7 +20,7 @@ from larkspur.plans.orders import FIFTEEN_MINUTES
 from larkspur.session import run_dir, use_utc
 from larkspur.sources.tables import read_table_stream
 from larkspur.streaming.ordered import OrderedJob, walk_ordered
-from larkspur.streaming.sinks import run_until_done, start
+from larkspur.streaming.sinks import run_until_done, start, state_on_disk
 
 SECONDS_PER_DAY = 86400
 
@@ -36,18 +36,15 @@ def fail_pairs_job(within_s: int = 2) -> OrderedJob:
     forgotten once no later event can be close enough to it.
     """
     def step(last, ev):
-        rows = []
-        if _is_fail(ev):
-            if last is not None and ev["time"] - last["time"] < within_s:
-                rows.append((last["seq"], last["time"], ev["seq"], ev["time"], FAIL_MESSAGE))
-            return {"seq": ev["seq"], "time": ev["time"]}, rows
-        return None, rows
-
-    return OrderedJob(("event_type",), step,
+        if not _is_fail(ev):
+            return [], []
+        rows = [(seq, time, ev["seq"], ev["time"], FAIL_MESSAGE) for seq, time in last if ev["time"] - time < within_s]
+        return [(ev["seq"], ev["time"])], rows
+
+    return OrderedJob(("event_type",), "seq long, time long", step,
                       "first_seq bigint, first_epoch_s bigint, last_seq bigint, "
                       "last_epoch_s bigint, msg string",
-                      deadline=lambda last: (last["time"] + within_s - 1) * 1000,
-                      on_deadline=lambda last: (None, []))
+                      deadline=lambda last: last[0][1] + within_s - 1)
 
 
 def fail_bursts_job(within_s: int = 2, min_fails: int = 2) -> OrderedJob:
@@ -55,32 +52,21 @@ def fail_bursts_job(within_s: int = 2, min_fails: int = 2) -> OrderedJob:
 
     A failure with no open burst opens one with deadline ``time +
     within_s``; an event by the deadline joins it (failure) or cancels it
-    (anything else); the first event after the deadline, or the watermark
-    passing it, closes the burst, which is reported with at least
-    ``min_fails`` failures.
+    (anything else); once the deadline has passed the burst is closed, and
+    reported with at least ``min_fails`` failures.
     """
-    def close(burst):
-        if burst["fails"] >= min_fails:
-            return [(burst["seq"], burst["time"], burst["fails"])]
-        return []
-
     def step(burst, ev):
-        rows = []
-        if burst is not None:
-            if ev["time"] <= burst["deadline"]:
-                if _is_fail(ev):
-                    return {**burst, "fails": burst["fails"] + 1}, rows
-                return None, rows
-            rows = close(burst)
-        if _is_fail(ev):
-            return {"seq": ev["seq"], "time": ev["time"],
-                    "deadline": ev["time"] + within_s, "fails": 1}, rows
-        return None, rows
-
-    return OrderedJob(("event_type",), step,
+        if not _is_fail(ev):
+            return [], []
+        if not burst:
+            return [(ev["seq"], ev["time"], 1)], []
+        seq, time, fails = burst[0]
+        return [(seq, time, fails + 1)], []
+
+    return OrderedJob(("event_type",), "seq long, time long, fails long", step,
                       "first_seq bigint, first_epoch_s bigint, fails bigint",
-                      deadline=lambda burst: burst["deadline"] * 1000,
-                      on_deadline=lambda burst: (None, close(burst)))
+                      deadline=lambda burst: burst[0][1] + within_s,
+                      on_deadline=lambda burst: ([], [b for b in burst if b[2] >= min_fails]))
 
 
 def order_timeouts_job(within_s: int = FIFTEEN_MINUTES) -> OrderedJob:
@@ -91,31 +77,22 @@ def order_timeouts_job(within_s: int = FIFTEEN_MINUTES) -> OrderedJob:
     passes ``create + within_s - 1`` no timely payment can still arrive,
     and the creation is emitted as timed out.
     """
-    def step(open_, ev):
-        open_ = list(open_ or [])
+    def step(created, ev):
         if ev["event_type"] == "create":
-            return open_ + [[ev["seq"], ev["time"]]], []
+            return [*created, (ev["seq"], ev["time"])], []
         if ev["event_type"] != "pay":
-            return open_ or None, []
-        rows = []
-        for seq, t in open_:
-            status = "paid" if ev["time"] - t < within_s else "timeout"
-            rows.append((seq, t, ev["seq"], ev["time"], status))
-        return None, rows
-
-    def due(open_):
-        return min(t for _, t in open_) * 1000 + (within_s - 1) * 1000
-
-    def on_due(open_):
-        cut = due(open_)
-        gone = [[s, t] for s, t in open_ if t * 1000 + (within_s - 1) * 1000 <= cut]
-        rest = [o for o in open_ if o not in gone]
-        return rest or None, [(s, t, None, None, "timeout") for s, t in gone]
-
-    return OrderedJob(("event_type",), step,
+            return created, []
+        return [], [(seq, time, ev["seq"], ev["time"], "paid") for seq, time in created]
+
+    def on_deadline(created):
+        first = created[0][1]
+        return ([c for c in created if c[1] > first],
+                [(seq, time, None, None, "timeout") for seq, time in created if time == first])
+
+    return OrderedJob(("event_type",), "seq long, time long", step,
                       "create_seq bigint, create_epoch_s bigint, pay_seq bigint, "
                       "pay_epoch_s bigint, status string",
-                      deadline=due, on_deadline=on_due)
+                      deadline=lambda created: created[0][1] + within_s - 1, on_deadline=on_deadline)
 
 
 def click_cap_job(threshold: int = 100) -> OrderedJob:
@@ -123,18 +100,16 @@ def click_cap_job(threshold: int = 100) -> OrderedJob:
     ``(time, seq)`` order; ``threshold + 1`` pass, the next warns, later
     ones drop.  The count is forgotten once the watermark passes the day's
     last second."""
-    def step(carry, ev):
-        n = (carry["n"] if carry else 0) + 1
+    def step(count, ev):
+        n = count[0][0] + 1 if count else 1
         last_second = (ev["time"] // SECONDS_PER_DAY + 1) * SECONDS_PER_DAY - 1
         status = PASS if n <= threshold + 1 else WARN if n == threshold + 2 else DROP
-        return {"n": n, "end": last_second}, [
-            (ev["seq"], ev["time"], ev["province"], ev["city"], n, status)]
+        return [(n, last_second)], [(ev["seq"], ev["time"], ev["province"], ev["city"], n, status)]
 
-    return OrderedJob(("province", "city"), step,
+    return OrderedJob(("province", "city"), "clicks long, last_second long", step,
                       "seq bigint, epoch_s bigint, province string, city string, "
                       "click_no bigint, status string",
-                      deadline=lambda carry: carry["end"] * 1000,
-                      on_deadline=lambda carry: (None, []))
+                      deadline=lambda count: count[0][1])
 
 
 def login_fail_pairs_stream(events: DataFrame, delay: str = "3 seconds") -> DataFrame:
@@ -180,7 +155,8 @@ def _batches(spark: SparkSession, df: DataFrame, job: str, outputs,
             pick(batch).write.mode("overwrite").parquet(f"{base}/{name}/{batch_id:012d}")
         batch.unpersist()
 
-    run_until_done(start(df, f"{base}/checkpoint", "append", sink=sink))
+    with state_on_disk(spark):
+        run_until_done(start(df, f"{base}/checkpoint", "append", sink=sink))
     return {name: _read(spark, f"{base}/{name}", df.schema) for name in outputs}
 
 

@@ -5,7 +5,7 @@ import pytest
 from larkspur.functions.columns import floor_div
 from larkspur.sources.tables import read_table_stream
 from larkspur.streaming import behavior, patterns, windows
-from larkspur.streaming.sinks import run_until_done, start
+from larkspur.streaming.sinks import run_until_done, start, state_on_disk
 
 # Made-up times: the third row comes 60 s late and the last one closes all windows.
 START = 1_772_409_600
@@ -97,3 +97,16 @@ def test_order_timeouts_go_on_where_they_ended(spark, tmp_path):
 def test_division_is_exact_beyond_doubles(spark):
     n = 3 * (2 ** 53 + 1) + 2
     assert spark.createDataFrame([(n,), (-1,)], "n long").select(floor_div("n", 3)).collect() == [(n // 3,), (-1,)]
+
+
+def test_login_patterns_over_micro_batches(spark, tmp_path):
+    # Made-up logins of one account: disordered within the delay, one copy in a later batch, and the last row closes all.
+    fails = [(1, 100), (3, 102), (2, 101), (3, 102), (4, 104), (5, 120), (7, 121), (6, 121), (9, 2000)]
+    rows = [(seq, 1, "a", "success" if seq == 5 else "fail", START + t) for seq, t in fails]
+    schema = "seq long, user_id long, ip string, event_type string, epoch_s long"
+    with state_on_disk(spark):
+        pairs = replay(spark, tmp_path / "pairs", "login_events", rows, schema, patterns.login_fail_pairs_stream, "append")
+        bursts = replay(spark, tmp_path / "bursts", "login_events", rows, schema,
+                        lambda logins: patterns.login_fail_bursts_stream(logins, "3 seconds"), "append")
+    assert sorted((r.first_seq, r.last_seq) for r in pairs) == [(1, 2), (2, 3), (6, 7)]
+    assert sorted((r.first_seq, r.fails) for r in bursts) == [(1, 3), (6, 2)]
