@@ -1,7 +1,7 @@
 """License scans with ordered signature rules.
 
-Each rule is a pattern of words with one keyword that must stand in the text
-before the pattern is tried at all.  A detection that lies inside one of the
+Each rule is a pattern of words with one keyword that must begin a word of the
+text before the pattern is tried at all.  A detection that lies inside one of the
 same or a higher priority is suppressed: ``cc by nc 4 0`` hides the ``cc by``
 in it.  Base phrases are always reported.
 
@@ -212,6 +212,18 @@ def count_words(text: Column) -> Column:
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")).cast("long")
 
 
+def keyword_pattern(keywords: list[str]) -> str:
+    """A pattern for the words of a text that begin with a keyword, which is its only group.
+
+    Keywords lie apart by their first letter, so most words are passed over
+    after one look.  ``0bsd`` has its keyword behind the zero.
+    """
+    rest = {}
+    for word in sorted(keywords, reverse=True):
+        rest.setdefault(word[0], []).append(word[1:])
+    return f"(?:^|{SEPARATOR})0?({'|'.join(f'{first}(?:{"|".join(ends)})' for first, ends in rest.items())})"
+
+
 def rule_table(spark: SparkSession) -> DataFrame:
     """``label, keyword, pattern, priority, base``, one row a rule."""
     rules = [(label, keyword, words, 3, True) for label, keyword, words in PHRASES]
@@ -233,10 +245,11 @@ def license_detections(docs: DataFrame) -> DataFrame:
     """
     rules = rule_table(docs.sparkSession)
     keywords = sorted({k for _, k, _ in PHRASES} | {r[1] for r in signature_rules()})
-    gated = (docs.where(F.lower("text").rlike("|".join(keywords)))
-             .select("doc_id", "text_key", lower_ascii(F.col("text")).alias("text")).dropDuplicates(["doc_id", "text_key"]))
-    tried = (gated.select("*", F.explode(F.filter(F.array(*map(F.lit, keywords)), lambda k: F.contains(F.col("text"), k)))
-                          .alias("keyword")).join(F.broadcast(rules), "keyword").where(F.rlike("text", F.col("pattern"))))
+    found = F.array_distinct(F.regexp_extract_all("text", F.lit(keyword_pattern(keywords)), F.lit(1)))
+    gated = (docs.select("doc_id", "text_key", lower_ascii(F.col("text")).alias("text")).withColumn("keywords", found)
+             .where(F.size("keywords") > 0).dropDuplicates(["doc_id", "text_key"]))
+    tried = (gated.select("doc_id", "text_key", "text", F.explode("keywords").alias("keyword"))
+             .join(F.broadcast(rules), "keyword").where(F.rlike("text", F.col("pattern"))))
     pieces = tried.select(
         "doc_id", "text_key", "label", "base", "priority", "pattern",
         F.posexplode(F.arrays_zip(F.split("text", F.col("pattern"), -1).alias("between"),

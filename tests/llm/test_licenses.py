@@ -98,3 +98,9 @@ def test_documents_table(spark, request, folder):
     assert len(rows) == len(texts)
     for r in rows:
         assert tuple(r)[1:6] == expected(texts[r.doc_id])
+
+
+def test_keywords_begin_words():
+    keywords = sorted({rule[1] for rule in licenses.signature_rules()})
+    text = "example account submits commons to common mit/gplv2, 0bsd beerware cc0"
+    assert re.findall(licenses.keyword_pattern(keywords), text) == ["commons", "common", "mit", "gpl", "bsd", "beer", "cc0"]
