@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from larkspur import schemas
 from larkspur.sources.tables import read_table_stream
-from larkspur.streaming import patterns
+from larkspur.streaming import filtered_clicks, patterns
 from larkspur.streaming.sinks import run_until_done, start, state_on_disk
 
 START = 1_772_409_600
@@ -40,3 +40,9 @@ def test_capped_clicks_share_state(spark, tmp_path):
     rows = spark.range(KEYS + 1).selectExpr("id AS seq", "id AS user_id", "id % 9 AS ad_id", f"{START} + if(id = {KEYS}, 5000, id % 500) AS epoch_s")
     found, values = run(spark, tmp_path, "ad_clicks", rows, patterns.ad_click_cap_stream)
     assert found == {"pass": KEYS} and values < KEYS / 2
+
+
+def test_filtered_clicks_share_state(spark, tmp_path):
+    rows = spark.range(KEYS).selectExpr("id AS seq", "id AS user_id", "id % 9 AS ad_id", f"{START} + id % 500 AS epoch_s")
+    found, values = run(spark, tmp_path, "ad_clicks", rows, filtered_clicks.capped_clicks_stream)
+    assert found == {"pass": KEYS} and values < KEYS / 2
