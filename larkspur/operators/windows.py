@@ -23,13 +23,25 @@ def _c(col) -> Column:
 # Above this many windows per row, keyed sums go through change points.
 DENSE_RATIO = 4
 
+# Of a table with more rows than the session's shuffle partitions hold at this
+# size, the shuffles get more partitions.
+ROWS_PER_TASK = 500_000
+
 # Length of the blocks that a key's windows are summed in, in window lengths.
 BLOCK_WINDOWS = 8
 
 
+def spread(df: DataFrame, rows: int | None, *cols: str) -> DataFrame:
+    """``df`` shuffled by ``cols``, so that a task's share stays the same however many ``rows`` there are."""
+    tasks = (rows or 0) // ROWS_PER_TASK + 1
+    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(tasks, *cols)
+    return df.repartition(*cols)
+
+
 def sliding_sums(df: DataFrame, time_col, size: int, slide: int,
                  keys=(), values: dict[str, Column] | None = None,
-                 method: str = "auto") -> DataFrame:
+                 method: str = "auto", copies: str | None = None, rows: int | None = None) -> DataFrame:
     """Sums per key and sliding window ``[start, start + size)``.
 
     ``time_col`` is an integer epoch column; ``size`` and ``slide`` use the
@@ -45,6 +57,11 @@ def sliding_sums(df: DataFrame, time_col, size: int, slide: int,
     than four windows.  Segments shuffle two change points per pane instead
     of one copy per window, but sort a key's change points of a time block in
     one task, so without keys panes are expanded.
+
+    Rows equal in the column ``copies`` are the same in all others and count
+    once; they meet where their pane is summed, without a shuffle of their own.
+    ``rows`` is the number of rows if known: with it, no task's share of a
+    large table grows with the table.
     """
     if size <= 0 or slide <= 0 or size % slide:
         raise ValueError("size must be a positive multiple of slide")
@@ -52,7 +69,10 @@ def sliding_sums(df: DataFrame, time_col, size: int, slide: int,
     keys = list(keys)
     n = size // slide
     names = [*values.keys(), "_rows"]
-    panes = (df.groupBy(floor_div(time_col, slide).alias("_pane"), *keys)
+    placed = df.withColumn("_pane", floor_div(time_col, slide))
+    if copies:
+        placed = spread(placed, rows, "_pane", *keys).dropDuplicates(["_pane", *keys, copies])
+    panes = (placed.groupBy("_pane", *keys)
              .agg(*[F.sum(v).alias(k) for k, v in values.items()],
                   F.count(F.lit(1)).alias("_rows")))
     if method == "auto":
@@ -64,7 +84,7 @@ def sliding_sums(df: DataFrame, time_col, size: int, slide: int,
             F.sequence(F.col("_pane") - F.lit(n - 1), F.col("_pane"))))
             .groupBy("_pane", *keys).agg(*[F.sum(k).alias(k) for k in names]))
     elif method == "segments":
-        windows = _segment_windows(panes, keys, names, n)
+        windows = _segment_windows(panes, keys, names, n, rows)
     else:
         raise ValueError(f"unknown method {method!r}")
     start = F.col("_pane") * F.lit(slide)
@@ -73,7 +93,7 @@ def sliding_sums(df: DataFrame, time_col, size: int, slide: int,
                           *keys, *values.keys())
 
 
-def _segment_windows(panes: DataFrame, keys, names, n: int) -> DataFrame:
+def _segment_windows(panes: DataFrame, keys, names, n: int, rows: int | None) -> DataFrame:
     """Windows from panes through change points.
 
     A pane ``p`` enters the window that starts at pane ``p - n + 1`` and
@@ -103,7 +123,7 @@ def _segment_windows(panes: DataFrame, keys, names, n: int) -> DataFrame:
     # One shuffle by key and block serves both the merge of equal points and
     # the running sum; grouping by point first would shuffle twice.
     part = [*keys, "_block"]
-    changes = (points.repartition(*part).groupBy(*part, "_point")
+    changes = (spread(points, rows, *part).groupBy(*part, "_point")
                .agg(*[F.sum(k).alias(k) for k in names]))
     w = Window.partitionBy(*part).orderBy("_point")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
