@@ -10,6 +10,7 @@ from larkspur.sources.tables import read_table
 @pytest.mark.parametrize("job", [
     behavior.hot_items,
     behavior.hot_items_report,
+    behavior.hot_users,
 ])
 def test_tasks_grow_in_number_not_in_size(spark, sf0001, monkeypatch, capsys, job):
     events = read_table(spark, sf0001, "user_behavior")
