@@ -11,6 +11,7 @@ from larkspur.sources.tables import read_table
     behavior.hot_items,
     behavior.hot_items_report,
     behavior.hot_users,
+    behavior.mean_event_time_per_window,
 ])
 def test_tasks_grow_in_number_not_in_size(spark, sf0001, monkeypatch, capsys, job):
     events = read_table(spark, sf0001, "user_behavior")
