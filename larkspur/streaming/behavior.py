@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.functions.columns import bitmap_offset, is_view
+from larkspur.functions.columns import bitmap_offset, floor_div, is_view
 from larkspur.operators.ranking import top_n
+from larkspur.operators.windows import sliding_sums
 from larkspur.session import run_dir, use_utc
 from larkspur.sources.tables import read_table_stream
 from larkspur.streaming.sinks import read_windows, run_until_done, start, upsert_windows
@@ -131,17 +132,51 @@ def run_running_unique_visitors_stream(spark, tables_dir, folder: str | None = N
     return spark.read.parquet(path).select(F.col("batch_id").cast("long"), "window_end", "uv")
 
 
+def distinct_views_stream(events: DataFrame, size_s: int = 3600) -> DataFrame:
+    """Each page view once (``item_id, epoch_s``), as long as one of the windows of ``size_s`` that hold it is open."""
+    return (events.where(is_view()).withColumn("ts", F.timestamp_seconds("epoch_s"))
+            .withWatermark("ts", f"{size_s + 1} seconds").dropDuplicates(["seq", "ts"]).select("item_id", "epoch_s"))
+
+
+def rank_batch(views: DataFrame, batch_id: int, base: str, n: int, size_s: int = 3600, slide_s: int = 300) -> None:
+    """Add one micro-batch of views to the counts in ``base`` and rank the windows that it closes.
+
+    A window closes when a view later than its end arrives; views that come late
+    count for all windows still open.  Views lie there counted by item and
+    ``slide_s``, in a folder per micro-batch, and a micro-batch looks only at
+    folders up to its own, so one that is repeated overwrites what it wrote.
+    """
+    spark, day = views.sparkSession, floor_div("time", 86400)
+    counted = views.groupBy((floor_div("epoch_s", slide_s) * slide_s).alias("time"), "item_id").agg(
+        F.count(F.lit(1)).alias("cnt"), F.max("epoch_s").alias("latest"))
+    counted.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(f"{base}/counts/batch={batch_id}")
+    schema = "time long, item_id long, cnt long, latest long, day long"
+    latest = spark.read.schema(schema).parquet(f"{base}/counts/batch={batch_id}").agg(F.max("latest")).first()[0]
+    if latest is None:
+        return
+    # One number a micro-batch.
+    before = None
+    if _exists(spark, f"{base}/latest"):
+        before = spark.read.schema("latest long, batch long").parquet(f"{base}/latest").where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
+    latest = latest if before is None else max(latest, before)
+    near = spark.read.schema(f"{schema}, batch long").parquet(f"{base}/counts").where(F.col("batch") <= batch_id)
+    if before is not None:
+        near = near.where((F.col("day") >= (before - size_s) // 86400) & (F.col("time") >= before - size_s))
+    counts = sliding_sums(near, "time", size_s, slide_s, ["item_id"], {"cnt": F.col("cnt")}, rows=near.count())
+    closed = counts.where(F.col("window_end") < latest)
+    if before is not None:
+        closed = closed.where(F.col("window_end") >= before)
+    rank_closed_windows(closed.withColumn("window_end", F.timestamp_seconds("window_end")), "item_id", n) \
+        .write.mode("overwrite").parquet(f"{base}/ranking/batch_id={batch_id}")
+    spark.range(1).select(F.lit(latest).cast("long").alias("latest")).write.mode("overwrite").parquet(f"{base}/latest/batch={batch_id}")
+
+
 def run_hot_items_stream(spark, tables_dir, n: int = 3, folder: str | None = None):
     """Top ``n`` viewed items of each sliding hour, written when it closes."""
     base = folder or run_dir(spark, "hot_items_stream")
     path = f"{base}/ranking"
-
-    def sink(batch, batch_id):
-        rank_closed_windows(batch, "item_id", n).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    q = start(hot_items_window_counts(_replay(spark, tables_dir)), f"{base}/checkpoint",
-              "append", sink=sink)
-    run_until_done(q)
+    run_until_done(start(distinct_views_stream(_replay(spark, tables_dir)), f"{base}/checkpoint", "append",
+                         sink=lambda batch, batch_id: rank_batch(batch, batch_id, base, n)))
     return spark.read.schema("window_end timestamp, rank int, item_id bigint, cnt bigint") \
         .parquet(path).drop("batch_id") if _exists(spark, path) else spark.createDataFrame(
             [], "window_end timestamp, rank int, item_id bigint, cnt bigint")

@@ -110,3 +110,12 @@ def test_login_patterns_over_micro_batches(spark, tmp_path):
                         lambda logins: patterns.login_fail_bursts_stream(logins, "3 seconds"), "append")
     assert sorted((r.first_seq, r.last_seq) for r in pairs) == [(1, 2), (2, 3), (6, 7)]
     assert sorted((r.first_seq, r.fails) for r in bursts) == [(1, 3), (6, 2)]
+
+
+def test_late_view_counts_for_windows_still_open(spark, tmp_path):
+    # Made-up times: the third view comes when windows up to the time of the second have closed.
+    for part in ([100, 700], [200, 20_000]):
+        rows = [(START + t, 1, 7, 1, "pv", START + t) for t in part]
+        spark.createDataFrame(rows, VIEWS).coalesce(1).write.mode("append").parquet(str(tmp_path / "user_behavior.parquet"))
+        got = behavior.run_hot_items_stream(spark, str(tmp_path), folder=str(tmp_path / "state")).collect()
+    assert [r.cnt for r in sorted(got)] == [1, 1] + [3] * 10 + [1, 1]
