@@ -46,3 +46,13 @@ def test_filtered_clicks_share_state(spark, tmp_path):
     rows = spark.range(KEYS).selectExpr("id AS seq", "id AS user_id", "id % 9 AS ad_id", f"{START} + id % 500 AS epoch_s")
     found, values = run(spark, tmp_path, "ad_clicks", rows, filtered_clicks.capped_clicks_stream)
     assert found == {"pass": KEYS} and values < KEYS / 2
+
+
+def two_fails_each(spark):
+    return spark.range(2 * KEYS + 1).selectExpr("id AS seq", f"id % {KEYS} AS user_id", f"{START} + if(id = 2 * {KEYS}, 5000, id div {KEYS}) AS epoch_s",
+                                                "'fail' AS event_type")
+
+
+def test_login_bursts_share_state(spark, tmp_path):
+    found, values = run(spark, tmp_path, "login_events", two_fails_each(spark), patterns.login_fail_bursts_stream)
+    assert found == {2: KEYS} and values < KEYS / 2
