@@ -39,18 +39,24 @@ def popular_first(known: DataFrame, folder: str) -> DataFrame:
 
 
 def seen_together(events: DataFrame, steps: int) -> DataFrame:
-    """``item_id, other_id, together``: visitors who looked at both items within ``steps`` events of one hour.
+    """``a, b, together``: visitors who looked at both items within ``steps`` events of one hour; ``a`` is less than ``b``.
 
     Each event is paired with the next few only, and hours are separate, so
-    a visitor with very many events is spread over tasks.
+    a visitor with very many events is spread over tasks.  Copies of an event
+    lie in its hour and are dropped there.
     """
     order = Window.partitionBy("user_id", "hour").orderBy("epoch_s", "seq")
     following = F.array(*[F.lead("item_id", k).over(order) for k in range(1, steps + 1)])
     pairs = (events.withColumn("hour", floor_div("epoch_s", SECONDS_PER_HOUR))
+             .repartition("user_id", "hour").dropDuplicates(["user_id", "hour", "seq"])
              .select("user_id", "item_id", following.alias("next"))
              .select("user_id", "item_id", F.explode("next").alias("other_id")).where("item_id != other_id")
              .select("user_id", F.least("item_id", "other_id").alias("a"), F.greatest("item_id", "other_id").alias("b")))
-    counts = pairs.distinct().groupBy("a", "b").agg(F.count("*").alias("together"))
+    return pairs.distinct().groupBy("a", "b").agg(F.count("*").alias("together"))
+
+
+def both_ways(counts: DataFrame) -> DataFrame:
+    """``item_id, other_id, together``: each pair of :func:`seen_together` from either item."""
     both = F.array(F.struct(F.col("a").alias("item_id"), F.col("b").alias("other_id")),
                    F.struct(F.col("b").alias("item_id"), F.col("a").alias("other_id")))
     return counts.select(F.inline(both), "together")
@@ -91,7 +97,7 @@ def recommend_items(events: DataFrame, each: int = 10, steps: int = 5, most_rela
     items = popular_first(pairs, folder)
     visitors = pairs.select("user_id").distinct().count()
     n_items = items.count()
-    related = related_items(keep(seen_together(events.dropDuplicates(["seq"]), steps), f"{folder}/together"), items, most_related)
+    related = related_items(both_ways(keep(seen_together(events, steps), f"{folder}/together")), items, most_related)
 
     # With j of a visitor's items up to some place, the new ones among the first (each + j) places are enough.
     by_place = Window.partitionBy("user_id").orderBy("place")

@@ -66,3 +66,8 @@ def test_learns_from_visitors_with_the_same_items(spark):
 
 def test_no_events(spark):
     assert recommend.recommend_items(spark.createDataFrame([], COLUMNS)).collect() == []
+
+
+def test_copies_of_an_event_are_one_step(spark):
+    events = spark.createDataFrame([(1, 5, 10, 0), (1, 5, 10, 0), (2, 5, 20, 1), (2, 5, 20, 1), (3, 5, 30, 2)], "seq long, user_id long, item_id long, epoch_s long")
+    assert sorted(map(tuple, recommend.seen_together(events, 1).collect())) == [(10, 20, 1), (20, 30, 1)]
