@@ -56,3 +56,8 @@ def two_fails_each(spark):
 def test_login_bursts_share_state(spark, tmp_path):
     found, values = run(spark, tmp_path, "login_events", two_fails_each(spark), patterns.login_fail_bursts_stream)
     assert found == {2: KEYS} and values < KEYS / 2
+
+
+def test_login_pairs_share_state(spark, tmp_path):
+    found, values = run(spark, tmp_path, "login_events", two_fails_each(spark), patterns.login_fail_pairs_stream)
+    assert found == {"fail!!": KEYS} and values < KEYS / 2
