@@ -23,8 +23,7 @@ def _c(col) -> Column:
 # Above this many windows per row, keyed sums go through change points.
 DENSE_RATIO = 4
 
-# Of a table with more rows than the session's shuffle partitions hold at this
-# size, the shuffles get more partitions.
+# A task gets about so many rows of a table whose size is known.
 ROWS_PER_TASK = 500_000
 
 # Length of the blocks that a key's windows are summed in, in window lengths.
@@ -34,9 +33,11 @@ BLOCK_WINDOWS = 8
 def spread(df: DataFrame, rows: int | None, *cols: str) -> DataFrame:
     """``df`` shuffled by ``cols``, so that a task's share stays the same however many ``rows`` there are."""
     tasks = (rows or 0) // ROWS_PER_TASK + 1
-    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return df.repartition(tasks, *cols)
-    return df.repartition(*cols)
+    if tasks == 1:
+        return df.repartition(*cols)
+    # Spark keeps a number that it is given.  Others it lowers by the bytes shuffled, which
+    # are few for a row that takes much memory once it is grouped and sorted.
+    return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *cols)
 
 
 def sliding_sums(df: DataFrame, time_col, size: int, slide: int,

@@ -1,4 +1,4 @@
-"""Sliding windows over tables that are large for the session's shuffle partitions."""
+"""Sliding windows over tables that are large for one task."""
 
 import pytest
 
@@ -21,3 +21,18 @@ def test_tasks_grow_in_number_not_in_size(spark, sf0001, monkeypatch, capsys, jo
     got.explain()
     assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 2
     assert sorted(got.collect()) == want
+
+
+@pytest.mark.parametrize("job", [
+    behavior.mean_event_time_per_window,
+])
+def test_tasks_are_not_merged_where_the_session_has_many_partitions(spark, sf0001, monkeypatch, capsys, job):
+    events = read_table(spark, sf0001, "user_behavior")
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 300)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        job(events).explain()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 2
