@@ -24,6 +24,7 @@ def test_tasks_grow_in_number_not_in_size(spark, sf0001, monkeypatch, capsys, jo
 
 
 @pytest.mark.parametrize("job", [
+    behavior.hot_users,
     behavior.mean_event_time_per_window,
 ])
 def test_tasks_are_not_merged_where_the_session_has_many_partitions(spark, sf0001, monkeypatch, capsys, job):
